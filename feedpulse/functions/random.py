@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _TWO_53 = float(2**53)
@@ -104,7 +105,7 @@ def binomial_from_uniform_np(n: np.ndarray, p: np.ndarray, u: np.ndarray) -> np.
     return np.where(flip, n - out, out)
 
 
-@pandas_udf("long")
+@pandas_udf(T.LongType())
 def binomial_draw(n: pd.Series, p: pd.Series, u: pd.Series) -> pd.Series:
     """Arrow-batched Binomial(n, p) draw at the hash uniform ``u``."""
     return pd.Series(binomial_from_uniform_np(n.fillna(0).to_numpy(), p.to_numpy(dtype="float64", na_value=0.0), u.to_numpy(dtype="float64")))
