@@ -15,19 +15,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None,
+                       extra_partition: str | None = None) -> None:
     """Overwrite only the partitions present in ``df``; all others stay as written.
 
     Uses dynamic partition overwrite, so a rerun of the same day replaces that
-    day's files and an empty ``df`` writes nothing.
+    day's files and an empty ``df`` writes nothing. ``extra_partition`` adds a
+    second partition level under the first.
     """
-    writer_df = df.repartition(partition_col)
+    cols = [partition_col] + ([extra_partition] if extra_partition else [])
+    writer_df = df.repartition(*cols)
     if sort_cols:
         writer_df = writer_df.sortWithinPartitions(*sort_cols)
     (
         writer_df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
