@@ -80,20 +80,22 @@ def _run(z: np.ndarray, init_level: np.ndarray, init_slope: np.ndarray, init_sea
     ``z`` is ``(n, K)``; states are ``(C, K)`` / ``(C, K, m)``; weights ``(C, 1)``.
     """
     n = z.shape[0]
-    level, slope, season = init_level.copy(), init_slope.copy(), init_season.copy()
-    m = season.shape[-1]
-    errors = np.empty((level.shape[0], n, level.shape[1]))
+    level, slope = init_level.copy(), init_slope.copy()
+    # seasons stored as (m, C, K) so the state of one slot is contiguous
+    season = np.ascontiguousarray(np.moveaxis(init_season, -1, 0))
+    m = season.shape[0]
+    errors = np.empty((n, level.shape[0], level.shape[1]))
+    keep_l, keep_b, keep_s = 1.0 - rl, (1.0 - rb) * theta, 1.0 - rs
     for t in range(n):
-        j = t % m
-        s = season[:, :, j]
+        s = season[t % m]
         carried = level + theta * slope
         zt = z[t]
-        errors[:, t, :] = zt - carried - s
-        new_level = rl * (zt - s) + (1.0 - rl) * carried
-        slope = rb * (new_level - level) + (1.0 - rb) * theta * slope
-        season[:, :, j] = rs * (zt - new_level) + (1.0 - rs) * s
+        errors[t] = zt - carried - s
+        new_level = rl * (zt - s) + keep_l * carried
+        slope = rb * (new_level - level) + keep_b * slope
+        season[t % m] = rs * (zt - new_level) + keep_s * s
         level = new_level
-    return errors, level, slope, season
+    return np.moveaxis(errors, 0, 1), level, slope, np.moveaxis(season, 0, -1)
 
 
 def _design(y: np.ndarray, x: np.ndarray, m: int):
@@ -176,9 +178,10 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
     tau = np.full(r, config.prior_sd) if config.prior_sd is not None else base_scale.copy()
 
     # Pass 1: least squares for every weight candidate at once.
-    ata = np.einsum("cnp,cnq->cpq", a, a)
-    ate = np.einsum("cnp,cn->cp", a, e0)
-    ete = np.einsum("cn,cn->c", e0, e0)
+    a_t = np.swapaxes(a, 1, 2)
+    ata = a_t @ a
+    ate = (a_t @ e0[:, :, None])[:, :, 0]
+    ete = (e0 * e0).sum(axis=1)
     sse = np.empty(cands)
     for c in range(cands):
         scale = np.sqrt(np.maximum(np.diag(ata[c]), 1e-12))

@@ -40,6 +40,19 @@ def _with_models(series: DataFrame, configs: list[DltConfig]) -> DataFrame:
     return series.withColumn("model", F.explode(F.array(*[F.lit(c.name) for c in configs])))
 
 
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition the fit groups over all task slots.
+
+    Fit groups are few rows but much CPU each; adaptive execution would coalesce
+    such a small shuffle into one or two tasks and run the fits one after another.
+    An explicit repartition on the group keys is kept as it is, and the grouped
+    map that follows reuses it without another shuffle.
+    """
+    sc = df.sparkSession.sparkContext
+    parts = max(sc.defaultParallelism * 2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)
+
+
 FIT_FIELDS = [
     T.StructField("model", T.StringType()),
     T.StructField("n", T.LongType()),
@@ -93,7 +106,8 @@ def fit_models(series: DataFrame, configs: list[DltConfig], by: tuple = (), valu
         )
         return pd.DataFrame([row])
 
-    return _with_models(series, configs).groupBy(*by, "model").applyInPandas(fit_group, schema)
+    rows = _spread(_with_models(series, configs), [*by, "model"])
+    return rows.groupBy(*by, "model").applyInPandas(fit_group, schema)
 
 
 FORECAST_FIELDS = [
@@ -146,7 +160,8 @@ def forecast_models(series: DataFrame, configs: list[DltConfig], cutoff_col: str
             out.insert(0, k, v)
         return out[[f.name for f in schema.fields]]
 
-    return _with_models(series, configs).groupBy(*by, "model").applyInPandas(run_group, schema)
+    rows = _spread(_with_models(series, configs), [*by, "model"])
+    return rows.groupBy(*by, "model").applyInPandas(run_group, schema)
 
 
 BACKTEST_FIELDS = [
@@ -200,7 +215,8 @@ def backtest(series: DataFrame, configs: list[DltConfig], min_train: int = 744,
             out.insert(0, k, pdf[k].iloc[0])
         return out[[f.name for f in schema.fields]]
 
-    return _with_models(rows, configs).groupBy(*by, "model", "fold").applyInPandas(run_group, schema)
+    rows = _spread(_with_models(rows, configs), [*by, "model", "fold"])
+    return rows.groupBy(*by, "model", "fold").applyInPandas(run_group, schema)
 
 
 def scores(predictions: DataFrame, by: tuple = (), actual: str = "actual", predicted: str = "prediction") -> DataFrame:

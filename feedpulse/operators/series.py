@@ -90,13 +90,15 @@ def fill_hours(series: DataFrame, start, end, by: tuple = (), values=("hau", "po
     lo = ts_lit(as_date(start))
     hi = ts_lit(dt.datetime.combine(as_date(end), dt.time(23)))
     if by:
+        right = series.select(
+            *[F.col(k).alias(f"_s_{k}") for k in by], F.col("hour_time").alias("_s_hour"), *[F.col(v).alias(f"_s_{v}") for v in values]
+        )
         keys = series.select(*by).distinct()
         grid = keys.select(*by, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_time"))
-        cond = [grid[k].eqNullSafe(series[k]) for k in by] + [grid["hour_time"] == series["hour_time"]]
-        joined = grid.join(series, cond, "left").select(
-            *[grid[k] for k in by], grid["hour_time"], *[F.coalesce(series[v], F.lit(0)).cast("long").alias(v) for v in values]
+        cond = [grid[k].eqNullSafe(right[f"_s_{k}"]) for k in by] + [grid["hour_time"] == right["_s_hour"]]
+        return grid.join(right, cond, "left").select(
+            *by, "hour_time", *[F.coalesce(F.col(f"_s_{v}"), F.lit(0)).cast("long").alias(v) for v in values]
         )
-        return joined
     grid = series.sparkSession.range(1).select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_time"))
     return grid.join(series, "hour_time", "left").select(
         "hour_time", *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v) for v in values]
