@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from feedpulse.operators.dlt import DltConfig, fit_dlt, forecast, seasonality_by_hour, stable_seed
 from feedpulse.operators.series import positions
+from feedpulse.session import ship_package
 
 MODELS = {
     "dlt": DltConfig("dlt"),
@@ -107,6 +108,7 @@ def fit_models(series: DataFrame, configs: list[DltConfig], by: tuple = (), valu
         return pd.DataFrame([row])
 
     rows = _spread(_with_models(series, configs), [*by, "model"])
+    ship_package(rows.sparkSession)
     return rows.groupBy(*by, "model").applyInPandas(fit_group, schema)
 
 
@@ -161,6 +163,7 @@ def forecast_models(series: DataFrame, configs: list[DltConfig], cutoff_col: str
         return out[[f.name for f in schema.fields]]
 
     rows = _spread(_with_models(series, configs), [*by, "model"])
+    ship_package(rows.sparkSession)
     return rows.groupBy(*by, "model").applyInPandas(run_group, schema)
 
 
@@ -216,6 +219,7 @@ def backtest(series: DataFrame, configs: list[DltConfig], min_train: int = 744,
         return out[[f.name for f in schema.fields]]
 
     rows = _spread(_with_models(rows, configs), [*by, "model", "fold"])
+    ship_package(rows.sparkSession)
     return rows.groupBy(*by, "model", "fold").applyInPandas(run_group, schema)
 
 

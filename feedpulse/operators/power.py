@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import in_days, is_like, is_view
 from feedpulse.functions.random import binomial_draw, hash_uniform
 from feedpulse.operators.hypothesis import welch_test
+from feedpulse.session import ship_package
 
 CELLS = 1 << 16
 BROADCAST_ROWS = 2_000_000
@@ -136,6 +137,7 @@ def apply_uplift(arms: DataFrame, min_views: int = 50, reach: float = 0.9, p_sec
 
 def draw_likes(arms: DataFrame, seed: int = 1) -> DataFrame:
     """``likes ~ Binomial(views, min(ctr, 1))`` per unit (Arrow-batched draw)."""
+    ship_package(arms.sparkSession)
     q = F.least(F.col("ctr"), F.lit(1.0))
     return arms.withColumn("likes", binomial_draw(F.col("views"), q, hash_uniform(seed, "likes", *KEYS)))
 

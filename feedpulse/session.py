@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,31 @@ def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/feedpulse/{key}/{name}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedpulse`` importable by the Python workers of this application.
+
+    Pandas UDFs and ``applyInPandas`` functions are pickled by reference to their
+    module, so every executor must be able to import the package. It is zipped
+    once per application on the driver and handed to ``addPyFile``, which copies it
+    to every executor, including ones that join or are replaced later; executors
+    never read the driver's folder.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedpulse-lib-"), "feedpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
