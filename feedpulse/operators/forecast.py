@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.operators.dlt import DltConfig, fit_dlt, forecast, seasonality_by_hour, stable_seed
-from feedpulse.operators.series import positions
+from feedpulse.operators.series import check_window, positions
 from feedpulse.session import ship_package
 
 MODELS = {
@@ -178,19 +178,24 @@ BACKTEST_FIELDS = [
 
 
 def backtest(series: DataFrame, configs: list[DltConfig], min_train: int = 744, step: int = 24, horizon: int = 168,
-             by: tuple = (), value: str = "hau") -> DataFrame:
-    """Refit every configuration on every expanding-window fold and predict its test rows.
-
-    Each row is copied to exactly the folds whose train-plus-test span holds it
-    (a generator, no join), then one group per (series, model, fold) fits on the
-    fold's first ``min_train + step * fold`` rows and predicts the next
-    ``horizon``. ``train_msd`` is the fold's mean squared one-step training
-    difference, the RMSSE scale.
+             by: tuple = (), value: str = "hau", window: str = "expanding") -> DataFrame:
+    """Refit every configuration on every fold and predict its test rows.
+
+    Folds are those of ``backtest_splits``: an ``expanding`` fold trains on the
+    first ``min_train + step * fold`` rows, a ``rolling`` one on the last
+    ``min_train`` of them; both predict the next ``horizon``. Each row is copied
+    to exactly the folds whose train-plus-test span holds it (a generator, no
+    join), then one group per (series, model, fold) fits and predicts.
+    ``train_msd`` is the fold's mean squared one-step training difference, the
+    RMSSE scale.
     """
+    check_window(window)
     cfgs = {c.name: c for c in configs}
     schema = T.StructType(_key_fields(series, by) + BACKTEST_FIELDS)
     idx = positions(series, by).withColumn("_n", F.count("*").over(Window.partitionBy(*by)))
     last_fold = F.floor((F.col("_n") - min_train - horizon) / step).cast("int")
+    if window == "rolling":
+        last_fold = F.least(last_fold, F.floor(F.col("idx") / step).cast("int"))
     first_fold = F.greatest(F.lit(0), F.ceil((F.col("idx") - min_train - horizon + 1) / step).cast("int"))
     rows = idx.where(last_fold >= first_fold).withColumn("fold", F.explode(F.sequence(first_fold, last_fold)))
 
@@ -199,7 +204,8 @@ def backtest(series: DataFrame, configs: list[DltConfig], min_train: int = 744,
         cfg = cfgs[pdf["model"].iloc[0]]
         fold = int(pdf["fold"].iloc[0])
         n_train = min_train + step * fold
-        train = pdf[pdf["idx"] < n_train]
+        first = step * fold if window == "rolling" else 0
+        train = pdf[(pdf["idx"] >= first) & (pdf["idx"] < n_train)]
         test = pdf[(pdf["idx"] >= n_train) & (pdf["idx"] < n_train + horizon)]
         y = train[value].to_numpy(dtype=float)
         fit = fit_dlt(y, _x(train, cfg), cfg)

@@ -115,24 +115,41 @@ def positions(series: DataFrame, by: tuple = ()) -> DataFrame:
     return series.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
 
-def backtest_splits(series: DataFrame, min_train: int = 744, step: int = 24, horizon: int = 168, by: tuple = ()) -> DataFrame:
-    """Expanding-window folds over row positions: fold ``f`` trains on
-    ``[0, min_train + step*f)`` and tests on the next ``horizon`` rows."""
+WINDOWS = ("expanding", "rolling")
+
+
+def check_window(window: str) -> None:
+    if window not in WINDOWS:
+        raise ValueError(f"window must be one of {WINDOWS}")
+
+
+def backtest_splits(series: DataFrame, min_train: int = 744, step: int = 24, horizon: int = 168, by: tuple = (),
+                    window: str = "expanding") -> DataFrame:
+    """Folds over row positions. With ``window='expanding'`` fold ``f`` trains on
+    ``[0, min_train + step*f)``; with ``window='rolling'`` on the last
+    ``min_train`` rows of that range, ``[step*f, min_train + step*f)``. Either way
+    it tests on the next ``horizon`` rows."""
+    check_window(window)
     idx = positions(series, by)
     n = idx.groupBy(*by).agg(F.count("*").alias("_n"))
     folds = n.where(F.col("_n") >= min_train + horizon).select(
         *by, F.explode(F.sequence(F.lit(0), ((F.col("_n") - min_train - horizon) / step).cast("int"))).alias("fold")
-    ).withColumn("train_hours", (F.lit(min_train) + F.col("fold") * step).cast("int"))
+    )
+    test_start = F.lit(min_train) + F.col("fold") * step
+    first = F.col("fold") * step if window == "rolling" else F.lit(0)
+    folds = folds.select(*by, "fold", first.alias("_first"), test_start.alias("_test")).withColumn(
+        "train_hours", (F.col("_test") - F.col("_first")).cast("int")
+    )
     marks = folds.select(
         *by,
         "fold",
         "train_hours",
         F.inline(
             F.array(
-                F.struct(F.lit("train_start").alias("mark"), F.lit(0).alias("pos")),
-                F.struct(F.lit("train_end").alias("mark"), (F.col("train_hours") - 1).alias("pos")),
-                F.struct(F.lit("test_start").alias("mark"), F.col("train_hours").alias("pos")),
-                F.struct(F.lit("test_end").alias("mark"), (F.col("train_hours") + horizon - 1).alias("pos")),
+                F.struct(F.lit("train_start").alias("mark"), F.col("_first").alias("pos")),
+                F.struct(F.lit("train_end").alias("mark"), (F.col("_test") - 1).alias("pos")),
+                F.struct(F.lit("test_start").alias("mark"), F.col("_test").alias("pos")),
+                F.struct(F.lit("test_end").alias("mark"), (F.col("_test") + horizon - 1).alias("pos")),
             )
         ),
     )

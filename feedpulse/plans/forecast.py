@@ -51,8 +51,9 @@ def future_frame(spark: SparkSession, data_dir: str, start=START, end=END, perio
     return ops.future_frame(hourly_active_users(spark, data_dir, start, end), periods)
 
 
-def backtest_splits(spark: SparkSession, data_dir: str, start=START, end=END, min_train: int = 744, step: int = 24, horizon: int = 168) -> DataFrame:
-    return ops.backtest_splits(hourly_features(spark, data_dir, start, end), min_train, step, horizon)
+def backtest_splits(spark: SparkSession, data_dir: str, start=START, end=END, min_train: int = 744, step: int = 24, horizon: int = 168,
+                    window: str = "expanding") -> DataFrame:
+    return ops.backtest_splits(hourly_features(spark, data_dir, start, end), min_train, step, horizon, window=window)
 
 
 def _filled_features(spark: SparkSession, data_dir: str, start, end, cutoff) -> DataFrame:
@@ -209,11 +210,11 @@ def _pooled(preds: DataFrame) -> DataFrame:
 
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str, start=START, end=END, min_train: int = 744, step: int = 24,
-                          horizon: int = 168, predictions_table: str | None = None) -> DataFrame:
+                          horizon: int = 168, predictions_table: str | None = None, window: str = "expanding") -> DataFrame:
     """Backtest four models over every fold; predictions are stored per model."""
-    target = predictions_table or job_dir(spark, data_dir, "backtest_predictions")
+    target = predictions_table or job_dir(spark, data_dir, "backtest_predictions" if window == "expanding" else f"backtest_predictions_{window}")
     series = hourly_features(spark, data_dir, start, end)
-    preds = fc.backtest(series, [fc.MODELS[m] for m in BACKTEST_MODELS], min_train, step, horizon)
+    preds = fc.backtest(series, [fc.MODELS[m] for m in BACKTEST_MODELS], min_train, step, horizon, window=window)
     replace_partitions(preds, target, "model")
     stored = spark.read.parquet(target).where(F.col("model").isin(BACKTEST_MODELS))
     return _pooled(stored)

@@ -94,3 +94,29 @@ def test_fit_and_bic_queries(spark, sf001):
         assert abs(r.bic - (r.k * math.log(r.n) - 2 * r.loglik)) <= 1e-9 * abs(r.bic)
     coef = {r.model: r for r in plans.regression_coefficients(spark, sf001).collect()}
     assert coef["dlt_posts_prior"].coefficient >= 0 and coef["dlt_posts_prior"].sign == "+"
+
+
+def test_rolling_and_expanding_splits(spark):
+    hours = pd.date_range("2025-01-01", periods=60, freq="h")
+    series = spark.createDataFrame(pd.DataFrame({"hour_time": hours, "hau": np.arange(60), "posts": np.arange(60)}))
+    kw = dict(min_train=20, step=5, horizon=10)
+    exp = {r.fold: r for r in ops.backtest_splits(series, **kw).collect()}
+    rol = {r.fold: r for r in ops.backtest_splits(series, window="rolling", **kw).collect()}
+    assert sorted(exp) == sorted(rol) == list(range(7))
+    for f in range(7):
+        assert exp[f].test_start == rol[f].test_start == hours[20 + 5 * f]
+        assert exp[f].test_end == rol[f].test_end == hours[29 + 5 * f]
+        assert exp[f].train_start == hours[0] and exp[f].train_hours == 20 + 5 * f
+        assert rol[f].train_start == hours[5 * f] and rol[f].train_hours == 20
+        assert exp[f].train_end == rol[f].train_end == hours[19 + 5 * f]
+
+
+def test_rolling_backtest_fold_zero_matches_expanding(spark):
+    series = planted(spark, keys=("a",))
+    exp = fc.backtest(series, [DltConfig("dlt")], by=("key",)).toPandas()
+    rol = fc.backtest(series, [DltConfig("dlt")], by=("key",), window="rolling").toPandas()
+    assert len(rol) == len(exp) == 27 * 168
+    pick = lambda d, f: d[d.fold == f].sort_values("hour_time").reset_index(drop=True)
+    pd.testing.assert_frame_equal(pick(exp, 0), pick(rol, 0))
+    assert not np.allclose(pick(exp, 10).prediction, pick(rol, 10).prediction)
+    assert (pick(exp, 10).hour_time == pick(rol, 10).hour_time).all()
