@@ -215,7 +215,7 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str, start=START, end=E
     target = predictions_table or job_dir(spark, data_dir, "backtest_predictions" if window == "expanding" else f"backtest_predictions_{window}")
     series = hourly_features(spark, data_dir, start, end)
     preds = fc.backtest(series, [fc.MODELS[m] for m in BACKTEST_MODELS], min_train, step, horizon, window=window)
-    replace_partitions(preds, target, "model")
+    replace_partitions(preds, target, "model", cluster=False)
     stored = spark.read.parquet(target).where(F.col("model").isin(BACKTEST_MODELS))
     return _pooled(stored)
 
@@ -227,7 +227,7 @@ def damping_grid_search_job(spark: SparkSession, data_dir: str, start=START, end
     configs = fc.damping_configs()
     series = hourly_active_users(spark, data_dir, start, end)
     preds = fc.backtest(series, configs, min_train, step, horizon)
-    replace_partitions(preds, target, "model")
+    replace_partitions(preds, target, "model", cluster=False)
     names = [c.name for c in configs]
     damping = F.create_map(*[x for c in configs for x in (F.lit(c.name), F.lit(c.damped_factor))])
     pooled = _pooled(spark.read.parquet(target).where(F.col("model").isin(names)))

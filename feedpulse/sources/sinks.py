@@ -16,15 +16,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None,
-                       extra_partition: str | None = None) -> None:
+                       extra_partition: str | None = None, cluster: bool = True) -> None:
     """Overwrite only the partitions present in ``df``; all others stay as written.
 
     Uses dynamic partition overwrite, so a rerun of the same day replaces that
     day's files and an empty ``df`` writes nothing. ``extra_partition`` adds a
     second partition level under the first.
+
+    ``cluster=True`` gathers each partition value into one task, giving one file
+    per partition: meant for small outputs such as per-day metrics.
+    ``cluster=False`` keeps the existing distribution and every task writes its
+    own files, so a large partition value is never funnelled through one task.
     """
     cols = [partition_col] + ([extra_partition] if extra_partition else [])
-    writer_df = df.repartition(*cols)
+    writer_df = df.repartition(*cols) if cluster else df
     if sort_cols:
         writer_df = writer_df.sortWithinPartitions(*sort_cols)
     (

@@ -97,7 +97,7 @@ class BucketSink:
         days = [r.date for r in partial.select("date").distinct().collect()]
         if not days:
             return
-        replace_partitions(partial, self.partials, "date", extra_partition="batch_id")
+        replace_partitions(partial, self.partials, "date", extra_partition="batch_id", cluster=False)
         touched = spark.read.parquet(self.partials).where(F.col("date").isin(days))
         replace_partitions(metrics_from_partials(touched), self.published, "date", sort_cols=["ts"])
         self.score_settled(spark, partial.select("ts").distinct())
