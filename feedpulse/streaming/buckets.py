@@ -4,9 +4,10 @@ Distinct users per bucket cannot be merged from per-batch counts, and a
 watermark would drop rows that arrive hours late. Each micro-batch therefore
 (1) reduces its rows to partials per (source, bucket, user) and writes them under
 ``date=<day>/batch_id=<n>``, replacing that batch's own folder if the batch is
-replayed after a failure; (2) recomputes every bucket of the days the batch
-touched from the partials of those days only (partition pruning) and replaces
-those day partitions of the published table; (3) scores the buckets that have
+replayed after a failure; (2) recomputes only the buckets the batch touched,
+from the partials of those days (partition pruning), keeps the other buckets of
+those days as published, and replaces those day partitions of the published
+table; (3) scores the buckets that have
 settled -- older than the lateness bound behind the newest event seen -- against
 the same slot 7, 14, 21 and 28 days earlier and appends new alerts to an outbox
 keyed by ``(ts, metric)``. Every step is idempotent, so a restart from the
@@ -98,9 +99,21 @@ class BucketSink:
         if not days:
             return
         replace_partitions(partial, self.partials, "date", extra_partition="batch_id", cluster=False)
-        touched = spark.read.parquet(self.partials).where(F.col("date").isin(days))
-        replace_partitions(metrics_from_partials(touched), self.published, "date", sort_cols=["ts"])
-        self.score_settled(spark, partial.select("ts").distinct())
+        # Buckets this batch touched: at most one row per 15 minutes of the time
+        # span the batch covers, whatever the data volume.
+        buckets = partial.select("ts").distinct().checkpoint(eager=True)
+        same_days = spark.read.parquet(self.partials).where(F.col("date").isin(days))
+        fresh = metrics_from_partials(same_days.join(F.broadcast(buckets), "ts", "left_semi"))
+        if table_exists(spark, self.published):
+            kept = (
+                spark.read.parquet(self.published)
+                .where(F.col("date").isin(days))
+                .join(F.broadcast(buckets), "ts", "left_anti")
+            )
+            # Materialised first: the days read here are about to be replaced.
+            fresh = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
+        replace_partitions(fresh, self.published, "date", sort_cols=["ts"])
+        self.score_settled(spark, buckets)
 
     def score_settled(self, spark: SparkSession, touched: DataFrame | None, final: bool = False) -> None:
         if not table_exists(spark, self.published):
