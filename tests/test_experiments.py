@@ -55,7 +55,7 @@ def test_pooled_and_smoothed(spark):
     assert round(sm[(1, 0)], 6) == 0.16 and round(sm[(2, 100)], 6) == 0.321212
 
 
-def test_bucket_matches_reference_hash(spark):
+def test_bucket_matches_unsigned_xxh64_with_seed_zero(spark):
     ids = list(range(-5, 200)) + [2**62, -(2**62)]
     got = {r.id: r.b for r in spark.createDataFrame([(i,) for i in ids], "id long").select("id", ops.user_bucket("id").alias("b")).collect()}
     for i in ids:
