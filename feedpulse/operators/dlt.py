@@ -11,10 +11,14 @@ regression term ``r(t) = x(t) . beta``::
 with Student-t noise (5 degrees of freedom). For fixed smoothing weights
 ``(rl, rb, rs)`` the one-step errors are affine in the initial level, slope and
 seasonal states, in ``g`` and in ``beta``. The fit therefore runs the recursion
-once per unit input (all weight candidates at once, vectorised), solves the
-linear part by penalised least squares, keeps the best weights and refines them
-by iteratively reweighted least squares for the Student-t likelihood (a maximum
-a posteriori fit under the coefficient priors). The estimates follow the model
+once per unit input (all weight candidates at once, vectorised) and solves the
+linear part by penalised least squares. Weights are ranked by their multi-step
+error: from the start of each of the last three weeks' days, the states forecast
+the next day without updates, which is also affine in the parameters. One-step
+error alone rewards a level that chases every hour, whose last value then
+biases a whole week of forecasts. The best weights are refined by iteratively reweighted least
+squares for the Student-t likelihood (a maximum a posteriori fit under the
+coefficient priors). The estimates follow the model
 above; they are not bit-identical to any particular MCMC or Stan-based library.
 
 This module is plain NumPy; Spark calls it once per (series, model, fold) group.
@@ -29,10 +33,14 @@ from dataclasses import dataclass, field
 import numpy as np
 
 # Candidate smoothing weights searched for every fit.
-LEVEL_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7)
-SLOPE_WEIGHTS = (0.01, 0.05, 0.1, 0.3)
+LEVEL_WEIGHTS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7)
+SLOPE_WEIGHTS = (0.001, 0.01, 0.05, 0.1, 0.3)
 SEASON_WEIGHTS = (0.01, 0.05, 0.1, 0.2, 0.4)
 NU = 5.0
+# Smoothing weights are chosen by their errors of forecasting one period (a day)
+# ahead from the start of each of the last VALIDATION_ORIGINS periods of training.
+VALIDATION_ORIGINS = 21
+VALIDATION_LEAD = 24
 
 
 @dataclass(frozen=True)
@@ -74,10 +82,14 @@ class DltFit:
 
 
 def _run(z: np.ndarray, init_level: np.ndarray, init_slope: np.ndarray, init_season: np.ndarray,
-         theta: float, rl: np.ndarray, rb: np.ndarray, rs: np.ndarray):
+         theta: float, rl: np.ndarray, rb: np.ndarray, rs: np.ndarray, origins=(), lead: int = 0):
     """Run the recursion for arrays of inputs; returns one-step errors and final states.
 
     ``z`` is ``(n, K)``; states are ``(C, K)`` / ``(C, K, m)``; weights ``(C, 1)``.
+    With ``origins`` it also returns the errors of forecasting ``lead`` steps from
+    each origin with the states held there (no updates), shaped
+    ``(C, len(origins) * lead, K)``; like the one-step errors they are affine in
+    the inputs.
     """
     n = z.shape[0]
     level, slope = init_level.copy(), init_slope.copy()
@@ -85,8 +97,15 @@ def _run(z: np.ndarray, init_level: np.ndarray, init_slope: np.ndarray, init_sea
     season = np.ascontiguousarray(np.moveaxis(init_season, -1, 0))
     m = season.shape[0]
     errors = np.empty((n, level.shape[0], level.shape[1]))
+    slots = {o: i for i, o in enumerate(origins)}
+    ahead = np.empty((len(slots) * lead, level.shape[0], level.shape[1]))
+    damps = theta * np.cumsum(theta ** np.arange(lead))
     keep_l, keep_b, keep_s = 1.0 - rl, (1.0 - rb) * theta, 1.0 - rs
     for t in range(n):
+        if t in slots:
+            base = slots[t] * lead
+            for h in range(lead):
+                ahead[base + h] = z[t + h] - level - damps[h] * slope - season[(t + h) % m]
         s = season[t % m]
         carried = level + theta * slope
         zt = z[t]
@@ -95,7 +114,7 @@ def _run(z: np.ndarray, init_level: np.ndarray, init_slope: np.ndarray, init_sea
         slope = rb * (new_level - level) + keep_b * slope
         season[t % m] = rs * (zt - new_level) + keep_s * s
         level = new_level
-    return np.moveaxis(errors, 0, 1), level, slope, np.moveaxis(season, 0, -1)
+    return np.moveaxis(errors, 0, 1), level, slope, np.moveaxis(season, 0, -1), np.moveaxis(ahead, 0, 1)
 
 
 def _design(y: np.ndarray, x: np.ndarray, m: int):
@@ -118,6 +137,19 @@ def _design(y: np.ndarray, x: np.ndarray, m: int):
     return z, l0, b0, s0
 
 
+def validation_origins(n: int, m: int, lead: int) -> list[int]:
+    """Start hours of the forecasts that rank the smoothing weights: one per
+    period, the last ``lead`` hours before the end, up to ``VALIDATION_ORIGINS``
+    of them, leaving at least two periods before the first so the seasonal
+    states have been updated."""
+    out = []
+    o = n - lead
+    while o >= 2 * m and len(out) < VALIDATION_ORIGINS:
+        out.append(o)
+        o -= m
+    return sorted(out)
+
+
 def _t_loglik(e: np.ndarray, sigma: float) -> float:
     c = math.lgamma((NU + 1) / 2) - math.lgamma(NU / 2) - 0.5 * math.log(NU * math.pi) - math.log(sigma)
     return float(np.sum(c - (NU + 1) / 2 * np.log1p((e / sigma) ** 2 / NU)))
@@ -144,7 +176,9 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
     grid = np.array([(a, b, c) for a in LEVEL_WEIGHTS for b in SLOPE_WEIGHTS for c in SEASON_WEIGHTS])
     cands = grid.shape[0]
     theta = config.damped_factor
-    errors, _, _, _ = _run(
+    lead = min(VALIDATION_LEAD, max(n // 4, m))
+    origins = validation_origins(n, m, lead)
+    run = _run(
         z,
         np.tile(l0, (cands, 1)),
         np.tile(b0, (cands, 1)),
@@ -153,9 +187,21 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
         grid[:, :1],
         grid[:, 1:2],
         grid[:, 2:3],
+        origins=origins,
+        lead=lead,
     )
+    errors = run[0]
     e0 = errors[:, :, 0]
     a = errors[:, :, 1:]
+    if origins:
+        ahead = run[4]
+        v0, va = ahead[:, :, 0], ahead[:, :, 1:]
+    else:
+        v0, va = e0, a
+
+    def multi_step_sse(c: int, p: np.ndarray) -> float:
+        e = v0[c] + va[c] @ p
+        return float(e @ e)
     p_count = a.shape[2]
     beta_idx = np.arange(p_count - r, p_count)
 
@@ -183,6 +229,7 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
     ate = (a_t @ e0[:, :, None])[:, :, 0]
     ete = (e0 * e0).sum(axis=1)
     sse = np.empty(cands)
+    held = np.empty(cands)
     for c in range(cands):
         scale = np.sqrt(np.maximum(np.diag(ata[c]), 1e-12))
         g = ata[c] / np.outer(scale, scale) + 1e-9 * np.eye(p_count)
@@ -190,7 +237,8 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
         g = g + np.diag(ridge_for(sigma2, tau) / scale**2)
         p = -np.linalg.solve(g, ate[c] / scale) / scale
         sse[c] = ete[c] + 2 * p @ ate[c] + p @ ata[c] @ p
-    best = np.argsort(sse)[:3]
+        held[c] = multi_step_sse(c, p)
+    best = np.argsort(held)[:3]
 
     # Pass 2: Student-t reweighting on the best candidates.
     chosen = None
@@ -219,9 +267,10 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
             w = (NU + 1) / (NU + (e / sigma) ** 2)
         e = ec + ac @ p
         ll = _t_loglik(e, sigma)
-        if chosen is None or ll > chosen[0]:
-            chosen = (ll, c, p, sigma)
-    ll, c, p, sigma = chosen
+        score = multi_step_sse(c, p)
+        if chosen is None or score < chosen[0]:
+            chosen = (score, c, p, sigma, ll)
+    _, c, p, sigma, ll = chosen
     rl, rb, rs = grid[c]
     coef = p[beta_idx] if r else np.zeros(0)
     if config.sign == "+":

@@ -120,3 +120,50 @@ def test_rolling_backtest_fold_zero_matches_expanding(spark):
     pd.testing.assert_frame_equal(pick(exp, 0), pick(rol, 0))
     assert not np.allclose(pick(exp, 10).prediction, pick(rol, 10).prediction)
     assert (pick(exp, 10).hour_time == pick(rol, 10).hour_time).all()
+
+
+def test_multi_step_errors_are_affine_in_the_parameters():
+    from feedpulse.operators import dlt
+
+    rng = np.random.default_rng(5)
+    n, m, theta = 24 * 10, 24, 0.8
+    y = 100 + 30 * np.sin(np.arange(n) * 2 * np.pi / m) + rng.normal(0, 3, n)
+    z, l0, b0, s0 = dlt._design(y, np.zeros((n, 0)), m)
+    w = np.array([[0.2], [0.05], [0.1]]).reshape(3, 1, 1)[:, 0]
+    origins, lead = [n - 2 * m, n - m], m
+    errors, _, _, _, ahead = dlt._run(z, l0[None], b0[None], s0[None], theta, w[0:1], w[1:2], w[2:3], origins=origins, lead=lead)
+    p = rng.normal(0, 1, z.shape[1] - 1)
+    got = ahead[0][:, 0] + ahead[0][:, 1:] @ p
+    rl, rb, rs = 0.2, 0.05, 0.1
+    level, slope, season, g = p[0], p[1], p[2:2 + m].copy(), p[2 + m]
+    want = []
+    for t in range(n):
+        if t in origins:
+            lv, sl = level, slope
+            for h in range(lead):
+                want.append(y[t + h] - g * (t + h) - (lv + theta * sl + season[(t + h) % m]))
+                lv, sl = lv + theta * sl, theta * sl
+        j, carried, zt = t % m, level + theta * slope, y[t] - g * t
+        new_level = rl * (zt - season[j]) + (1 - rl) * carried
+        slope = rb * (new_level - level) + (1 - rb) * theta * slope
+        season[j] = rs * (zt - new_level) + (1 - rs) * season[j]
+        level = new_level
+    assert np.allclose(got, want)
+
+
+def test_no_regressor_forecast_tracks_seasonal_naive_with_a_weekly_bump():
+    from feedpulse.operators import dlt
+
+    # made up for the test: daily cycle, busier weekends, slow growth, noise
+    rng = np.random.default_rng(11)
+    t = np.arange(24 * 64)
+    weekend = ((t // 24) % 7 >= 5).astype(float)
+    y = 300 + 0.02 * t + 150 * np.sin(2 * np.pi * (t % 24) / 24) + 40 * weekend + rng.normal(0, 15, len(t))
+    train, test = y[: 24 * 56], y[24 * 56:]
+    fit = dlt.fit_dlt(train, None, DltConfig("dlt"))
+    pred, *_ = dlt.forecast(fit, None, horizon=len(test), draws=0)
+    naive = np.tile(train[-24:], len(test) // 24)
+    smape = lambda a, b: np.mean(2 * np.abs(a - b) / (np.abs(a) + np.abs(b)))
+    assert smape(test, pred) <= 1.25 * smape(test, naive)
+    one_step = smape(train[24:], fit.fitted[24:])
+    assert one_step < smape(train[24:], train[:-24])
