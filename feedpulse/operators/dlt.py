@@ -33,8 +33,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 # Candidate smoothing weights searched for every fit.
-LEVEL_WEIGHTS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7)
-SLOPE_WEIGHTS = (0.001, 0.01, 0.05, 0.1, 0.3)
+LEVEL_WEIGHTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 0.7)
+SLOPE_WEIGHTS = (0.001, 0.01, 0.1, 0.3)
 SEASON_WEIGHTS = (0.01, 0.05, 0.1, 0.2, 0.4)
 NU = 5.0
 # Smoothing weights are chosen by their errors of forecasting one period (a day)
