@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, date_lit
 from feedpulse.operators import audience as ops
-from feedpulse.session import job_dir
+from feedpulse.session import job_dir, materialize
 from feedpulse.sources import append_new_rows, read_feed, read_messages, replace_partitions, write_csv
 
 AS_OF = "2025-03-06"
@@ -65,9 +65,9 @@ def audience_report_job(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int
     out = output_dir or job_dir(spark, data_dir, "audience_report")
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
     day = as_date(as_of).isoformat()
-    lifecycle = ops.weekly_lifecycle(feed, as_of).checkpoint(eager=True)
+    lifecycle = materialize(ops.weekly_lifecycle(feed, as_of))
     matrix = ops.lifecycle_matrix(lifecycle)
-    retention = ops.cohort_retention(feed, as_of).checkpoint(eager=True)
+    retention = materialize(ops.cohort_retention(feed, as_of))
     for name, ranking in (
         ("top_posts", ops.top_posts(feed, messages, as_of, k)),
         ("top_senders", ops.top_senders(messages, as_of, k)),

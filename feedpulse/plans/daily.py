@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, date_lit
 from feedpulse.operators import daily as ops
-from feedpulse.session import job_dir
+from feedpulse.session import job_dir, materialize
 from feedpulse.sources import read_daily_metrics, read_feed, read_messages, replace_partitions, table_exists
 
 PERIOD_START = "2025-01-06"
@@ -86,7 +86,7 @@ def load_days(spark: SparkSession, data_dir: str, start, end, target: str | None
     target = target or metrics_table_path(spark, data_dir)
     ensure_metrics_table(spark, data_dir, target)
     # Materialised once: the same rows are written and returned.
-    result = ops.daily_metrics(_activity(spark, data_dir, start, end)).checkpoint(eager=True)
+    result = materialize(ops.daily_metrics(_activity(spark, data_dir, start, end)))
     replace_partitions(result, target, "event_date", sort_cols=["dimension", "dimension_value"])
     return result
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.operators import experiments as ops
 from feedpulse.operators.hypothesis import mann_whitney_test, welch_test
 from feedpulse.sources import read_feed
+from feedpulse.session import materialize
 
 START = "2025-02-03"
 END = "2025-02-09"
@@ -74,7 +75,7 @@ def ab_test_job(spark: SparkSession, data_dir: str, start=START, end=END, arms=A
 
     Per-user CTR is checkpointed once; the six analyses all read it.
     """
-    ctr = user_ctr(spark, data_dir, start, end, arms).checkpoint(eager=True)
+    ctr = materialize(user_ctr(spark, data_dir, start, end, arms))
     return ops.experiment_report(ctr, arms[0], arms[1], alpha=alpha, replicates=replicates, seed=seed)
 
 

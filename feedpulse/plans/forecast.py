@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date, ts_lit
 from feedpulse.operators import forecast as fc
 from feedpulse.operators import series as ops
-from feedpulse.session import job_dir
+from feedpulse.session import job_dir, materialize
 from feedpulse.sources import read_feed, replace_partitions
 
 START = "2025-01-06"
@@ -137,7 +137,7 @@ def forecast_components(spark: SparkSession, data_dir: str, start=START, end=END
 
 def forecast_scores(spark: SparkSession, data_dir: str, start=START, end=END, cutoff=CUTOFF, seed: int = SEED) -> DataFrame:
     """Hold-out accuracy of the activity forecast, RMSSE scaled by training steps."""
-    preds = _holdout(spark, data_dir, start, end, cutoff, seed=seed).checkpoint(eager=True)
+    preds = materialize(_holdout(spark, data_dir, start, end, cutoff, seed=seed))
     train = hourly_features(spark, data_dir, start, end).where(F.col("hour_time") < ts_lit(cutoff))
     s = fc.scores(preds).withColumn("_one", F.lit(1))
     msd = fc.mean_squared_step(train).withColumn("_one", F.lit(1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import power as ops
 from feedpulse.sources import read_feed
+from feedpulse.session import materialize
 
 START = "2025-01-27"
 END = "2025-02-02"
@@ -26,8 +27,8 @@ def arm_size(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFr
 
 def _distributions(spark: SparkSession, data_dir: str, start, end):
     feed = read_feed(spark, data_dir)
-    views = ops.views_distribution(feed, start, end).checkpoint(eager=True)
-    ctr = ops.ctr_distribution(feed, start, end).checkpoint(eager=True)
+    views = materialize(ops.views_distribution(feed, start, end))
+    ctr = materialize(ops.ctr_distribution(feed, start, end))
     return views, ctr
 
 

@@ -7,7 +7,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "feedpulse", shuffle_partitions: int = 8) -> SparkSession:
@@ -34,19 +34,36 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none (a
-    local run) a fresh temporary folder is created and registered as the
-    checkpoint folder, so later calls in the same session return the same place.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a fresh temporary folder,
+    registered as the checkpoint folder so later calls return the same place; on
+    a cluster a machine-local folder would not be shared, so the setting is
+    required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder now, with its lineage cut.
+
+    Used where a result is read by several later steps, or where a job reads a
+    table it is about to replace; a lost executor then recomputes nothing before
+    this point.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for one job's tables over one input folder.
 

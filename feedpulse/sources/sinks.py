@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from feedpulse.session import materialize
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at ``path``."""
@@ -53,7 +55,7 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[st
         fresh = df
     # Materialise the new rows in the checkpoint folder first: the anti join must
     # not see the files this append is about to add.
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     fresh.write.mode("append").parquet(path)
     return fresh
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import BUCKET_SECONDS, bucket_start, is_like, is_view, ratio, ts_lit
 from feedpulse.operators.alerts import METRICS, alert_messages, score
-from feedpulse.session import job_dir
+from feedpulse.session import job_dir, materialize
 from feedpulse.sources import FEED_SCHEMA, MESSAGES_SCHEMA, append_new_rows, read_table_stream, replace_partitions, table_exists
 
 STREAM_COLUMNS = ["ts", "active_users_feed", "views", "likes", "ctr", "active_users_messages", "sent_messages"]
@@ -89,19 +89,19 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = (
+        partial = materialize(
             batch.groupBy("source", bucket_start("time").alias("ts"), "user_id")
             .agg(F.count("*").alias("rows"), F.sum("view").alias("views"), F.sum("like").alias("likes"))
             .withColumn("date", F.to_date("ts"))
             .withColumn("batch_id", F.lit(int(batch_id)))
-        ).checkpoint(eager=True)
+        )
         days = [r.date for r in partial.select("date").distinct().collect()]
         if not days:
             return
         replace_partitions(partial, self.partials, "date", extra_partition="batch_id", cluster=False)
         # Buckets this batch touched: at most one row per 15 minutes of the time
         # span the batch covers, whatever the data volume.
-        buckets = partial.select("ts").distinct().checkpoint(eager=True)
+        buckets = materialize(partial.select("ts").distinct())
         same_days = spark.read.parquet(self.partials).where(F.col("date").isin(days))
         fresh = metrics_from_partials(same_days.join(F.broadcast(buckets), "ts", "left_semi"))
         if table_exists(spark, self.published):
@@ -111,7 +111,7 @@ class BucketSink:
                 .join(F.broadcast(buckets), "ts", "left_anti")
             )
             # Materialised first: the days read here are about to be replaced.
-            fresh = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
+            fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)))
         replace_partitions(fresh, self.published, "date", sort_cols=["ts"])
         self.score_settled(spark, buckets)
 
