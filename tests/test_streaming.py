@@ -58,3 +58,24 @@ def test_stream_alerts_are_queued_once(spark, sf0001, scratch):
     published = spark.read.parquet(f"{root}/buckets")
     expected = stream.weekly_scores(published, published.select("ts")).where("is_alert")
     assert expected.count() == n
+
+
+def test_many_micro_batches_with_late_rows_equal_batch(spark, sf0001, scratch):
+    # Each file holds a hash sample of all times, so every micro-batch after the
+    # first brings late rows for buckets that are already published.
+    src = f"{scratch}/input"
+    feed = spark.read.parquet(f"{sf0001}/feed_actions.parquet")
+    msgs = spark.read.parquet(f"{sf0001}/message_actions.parquet")
+    for name, df in (("feed_actions", feed), ("message_actions", msgs)):
+        part = F.pmod(F.xxhash64("user_id", "time"), F.lit(3))
+        for i in range(3):
+            df.where(part == i).coalesce(1).write.parquet(f"{src}/{name}.parquet/part={i}")
+    sink = stream.run_stream(spark, src, root=f"{scratch}/stream", max_files=1)
+    got = spark.read.parquet(sink.published).select(*stream.STREAM_COLUMNS)
+    whole = f"{scratch}/whole"
+    os.makedirs(whole)
+    feed.write.parquet(f"{whole}/feed_actions.parquet")
+    msgs.write.parquet(f"{whole}/message_actions.parquet")
+    assert _rows(got) == _rows(batch_metrics(spark, whole))
+    batches = spark.read.parquet(sink.partials).select("batch_id").distinct().count()
+    assert batches >= 3
