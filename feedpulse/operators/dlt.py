@@ -37,8 +37,8 @@ LEVEL_WEIGHTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 0.7)
 SLOPE_WEIGHTS = (0.001, 0.01, 0.1, 0.3)
 SEASON_WEIGHTS = (0.01, 0.05, 0.1, 0.2, 0.4)
 NU = 5.0
-# Smoothing weights are chosen by their errors of forecasting one period (a day)
-# ahead from the start of each of the last VALIDATION_ORIGINS periods of training.
+# Smoothing weights are chosen by their errors of forecasting VALIDATION_LEAD hours
+# ahead from the start of each of the last VALIDATION_ORIGINS periods (days) of training.
 VALIDATION_ORIGINS = 21
 VALIDATION_LEAD = 24
 
@@ -202,6 +202,7 @@ def fit_dlt(y, x=None, config: DltConfig = DltConfig("dlt"), hour0: int = 0) ->
     def multi_step_sse(c: int, p: np.ndarray) -> float:
         e = v0[c] + va[c] @ p
         return float(e @ e)
+
     p_count = a.shape[2]
     beta_idx = np.arange(p_count - r, p_count)
 
