@@ -49,12 +49,12 @@ def test_text_statistics_match_plain_counts(spark):
 
 
 def test_rules_find_planted_junk(spark):
-    rows = [(i, f"{'WORD#%' if i % 5 == 0 else 'word'}{i} " + " ".join(f"{'AB*' if i % 5 == 0 else 'ab'}{(i + 1) * k % 997}" for k in range(60))) for i in range(400)]
+    rows = [(i, f"{'WORD#%' if i % 5 == 0 else 'word'}{i} " + " ".join(f"{'AB*' if i % 5 == 0 else 'ab'}{i * k % 997}" for k in range(60))) for i in range(20, 420)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
-    kept = quality_rules.keep_good_documents(docs, labels.where("doc_id < 300").unionByName(labels.where("doc_id < 9")))
+    kept = quality_rules.keep_good_documents(docs, labels.where("doc_id < 300").unionByName(labels.where("doc_id < 29")))
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 5}
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(20, 420) if i % 5}
     assert quality_rules.keep_good_documents(docs, labels.limit(0)).count() == 400
     assert quality_rules.keep_good_documents(docs.limit(0), labels).count() == 0
 
