@@ -128,6 +128,18 @@ def _candidates(filed: DataFrame, percent: int, everything: bool) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
+        root: dict[int, int] = {}  # what the trees of this task connect already
+
+        def top(x: int) -> int:
+            while (up := root.get(x, x)) != x:
+                root[x] = x = root.get(up, up)
+            return x
+
+        def joins(x: int, y: int) -> bool:
+            x, y = top(x), top(y)
+            root[x] = y
+            return x != y
+
         seen: set[bytes] = set()  # sets under the same n-grams give the same pairs
 
         def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -143,6 +155,9 @@ def _candidates(filed: DataFrame, percent: int, everything: bool) -> DataFrame:
                 out += pairs_of(key[a:b], n[a:b], place[a:b], digest[a:b], part[a:b])
             if out:
                 one, two = (np.concatenate(x) for x in zip(*out))
+                if not everything:
+                    new = np.array([joins(x, y) for x, y in zip(one.tolist(), two.tolist())], bool)
+                    one, two = one[new], two[new]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
 
         for batch in batches:
@@ -160,6 +175,17 @@ def _candidates(filed: DataFrame, percent: int, everything: bool) -> DataFrame:
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
+def _narrow(grams: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to tell the n-grams of two documents apart, and less to shuffle."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _widen(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64).ravel()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first_doc, "key").select("doc_id", "key")
@@ -167,14 +193,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, width: in
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in ngram_sets(batch.column(1).to_pylist(), width)], pa.binary())], ["key", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_narrow(s) for s in ngram_sets(batch.column(1).to_pylist(), width)], pa.binary())], ["key", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                one, two = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([one, two]))
+                both = np.sort(_widen(x.as_py() + y.as_py()))
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
