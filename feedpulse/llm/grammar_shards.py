@@ -28,8 +28,8 @@ SHARD_SCHEMA = (
     "pairs binary, expansions binary, symbol_bytes int, symbols binary"
 )
 SHARD_IDS = 2_000_000
-ROUNDS = 8
-PAIRS_A_ROUND = 2_000
+ROUNDS = 4
+PAIRS_A_ROUND = 8_000
 LEAST_COUNT = 50
 
 
