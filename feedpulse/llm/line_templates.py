@@ -1,7 +1,7 @@
 """Removal of lines that recur across documents, found by a tree of line templates.
 
-A line's place in the tree is its number of words and its first words, words with digits being
-variable. Each leaf has one general template: the most frequent word at each position. Lines that agree
+A line's place in the tree is its number of words (runs without blanks) and its first words, words with
+digits being variable. Each leaf has one general template: the most frequent word at each position. Lines that agree
 with it in most positions are one template with variable fields; other lines stand for themselves. Of
 every template that occurs in several documents, only the document with the smallest id keeps its lines.
 """
@@ -21,8 +21,8 @@ AGREEMENT = 0.8
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line: hashes of its words (variable ones alike), its leaf and its exact form."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
-    lines = lines.withColumn("words", F.array_remove(F.split(masked, r"\s+"), "")).where(F.size("words") >= LEAST_WORDS)
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")).otherwise(F.col("line"))
+    lines = lines.withColumn("words", F.array_remove(F.split(masked, " "), "")).where(F.size("words") >= LEAST_WORDS)
     return lines.select("doc_id", "line_no", "words", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"), F.xxhash64("words").alias("exact"))
 
 
@@ -30,7 +30,8 @@ def _general_lines(docs: DataFrame, forms: DataFrame) -> DataFrame:
     """``(exact, leaf)`` of the line forms that follow the general template of their leaf."""
     varied = forms.groupBy("leaf").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b")).where("n > 1 AND a < b").select("leaf")
     wanted = stored(forms.join(varied, "leaf", "left_semi").select("exact", F.col("first").alias("doc_id")), "line-forms")
-    words = stored(_lines(docs).join(small_side(wanted), ["exact", "doc_id"], "left_semi").select("exact", "leaf", F.expr("transform(words, w -> xxhash64(w))").alias("words")), "form-words")
+    holders = small_side(wanted.select("doc_id").distinct())
+    words = stored(_lines(docs.select("doc_id", "text").join(holders, "doc_id", "left_semi")).join(small_side(wanted), ["exact", "doc_id"], "left_semi").select("exact", "leaf", F.expr("transform(words, w -> xxhash64(w))").alias("words")), "form-words")
     words = words.groupBy("leaf", "exact").agg(F.first("words").alias("words"))
     counts = words.select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count()
     usual = counts.groupBy("leaf", "at").agg(F.max(F.struct("count", "word")).alias("top")).select("leaf", "at", "top.word")
