@@ -165,7 +165,11 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass; columns as they came. Rules are learnt from the labelled ones among them."""
+    """The rows of ``docs`` that pass; columns as they came. Rules are learnt from the labelled ones among them.
+
+    Rows with a null doc_id stay; rows that share a doc_id go together if one of them fails.
+    """
     statistics = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
     rules = learn_rules(labelled_statistics(statistics, labels))
-    return judge(with_statistics(docs.withColumn("_row", F.struct(*docs.columns))), rules).where("kept").select("_row.*")
+    rejected = stored(judge(statistics, rules).where("NOT kept").select("doc_id").distinct(), "rejected")
+    return docs.join(small_side(rejected), "doc_id", "left_anti").select(*docs.columns)
