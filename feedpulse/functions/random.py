@@ -32,7 +32,7 @@ def poisson_from_uniform(u: Column, mean: float = 1.0, tail: float = 1e-17) -> C
     pmf = math.exp(-mean)
     cdf = pmf
     expr = F.when(u < F.lit(cdf), F.lit(k))
-    while 1.0 - cdf > tail and k < 200:
+    while k < mean or (1.0 - cdf > tail and pmf > 1e-18):
         k += 1
         pmf *= mean / k
         cdf += pmf
@@ -40,37 +40,16 @@ def poisson_from_uniform(u: Column, mean: float = 1.0, tail: float = 1e-17) -> C
     return expr.otherwise(F.lit(k + 1))
 
 
-def _inverse_normal(p: np.ndarray) -> np.ndarray:
-    """Acklam's rational approximation of the standard normal quantile."""
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01, -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    p = np.clip(p, 1e-300, 1 - 1e-16)
-    out = np.empty_like(p)
-    lo = p < 0.02425
-    hi = p > 1 - 0.02425
-    mid = ~(lo | hi)
-    q = np.sqrt(-2 * np.log(p[lo]))
-    out[lo] = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = np.sqrt(-2 * np.log(1 - p[hi]))
-    out[hi] = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = p[mid] - 0.5
-    r = q * q
-    out[mid] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    return out
-
-
-EXACT_MEAN_LIMIT = 40.0
+def _log_choose(n: np.ndarray, k: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1) for a, b in zip(n.tolist(), k.tolist())], dtype=np.float64)
 
 
 def binomial_from_uniform_np(n: np.ndarray, p: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Binomial(n, p) draws by inverting the CDF at ``u``.
+    """Binomial(n, p) draws by inverting the CDF at ``u``, exact at every size.
 
-    The draw uses the smaller of ``p`` and ``1 - p`` and mirrors the result. Up to
-    a mean of ``EXACT_MEAN_LIMIT`` the CDF is inverted exactly (a vectorised pmf
-    recursion); above it the normal approximation with continuity correction is
-    used, whose error there is far below the Monte Carlo noise of a power study.
+    The draw uses the smaller of ``p`` and ``1 - p`` and mirrors the result. The CDF
+    is summed by a vectorised pmf recursion. It starts ten standard deviations below
+    the mean, where the CDF is still below the resolution of ``u``.
     """
     n = np.asarray(n, dtype=np.int64)
     p = np.clip(np.nan_to_num(np.asarray(p, dtype=np.float64), nan=0.0), 0.0, 1.0)
@@ -78,30 +57,25 @@ def binomial_from_uniform_np(n: np.ndarray, p: np.ndarray, u: np.ndarray) -> np.
     flip = p > 0.5
     q = np.where(flip, 1.0 - p, p)
     out = np.zeros(n.shape, dtype=np.int64)
-    mean = n * q
-    exact = (n > 0) & (q > 0) & (mean <= EXACT_MEAN_LIMIT)
-    if exact.any():
-        ne, qe, ue = n[exact], q[exact], u[exact]
-        pmf = np.exp(ne * np.log1p(-qe))
+    drawn = (n > 0) & (q > 0)
+    if drawn.any():
+        nd, qd, ud = n[drawn], q[drawn], u[drawn]
+        k = np.maximum(0, np.floor(nd * qd - 10 * np.sqrt(nd * qd * (1 - qd)))).astype(np.int64)
+        log_pmf = k * np.log(qd) + (nd - k) * np.log1p(-qd)
+        late = k > 0
+        log_pmf[late] += _log_choose(nd[late], k[late])
+        pmf = np.exp(log_pmf)
         cdf = pmf.copy()
-        k = np.zeros(ne.shape, dtype=np.int64)
-        active = ue > cdf
-        odds = qe / (1.0 - qe)
-        step = 0
+        odds = qd / (1.0 - qd)
+        active = (ud > cdf) & (k < nd)
         while active.any():
             idx = np.nonzero(active)[0]
-            pmf[idx] *= (ne[idx] - step) / (step + 1.0) * odds[idx]
-            cdf[idx] += pmf[idx]
+            pmf[idx] *= (nd[idx] - k[idx]) / (k[idx] + 1.0) * odds[idx]
             k[idx] += 1
-            step += 1
-            active = (ue > cdf) & (k < ne)
-        out[exact] = k
-    approx = (n > 0) & (q > 0) & (mean > EXACT_MEAN_LIMIT)
-    if approx.any():
-        na, qa = n[approx], q[approx]
-        z = _inverse_normal(u[approx])
-        draw = np.floor(na * qa + np.sqrt(na * qa * (1.0 - qa)) * z + 0.5)
-        out[approx] = np.clip(draw, 0, na).astype(np.int64)
+            cdf[idx] += pmf[idx]
+            # Past the mean, a term too small to change the sum ends the search.
+            active[idx] = (ud[idx] > cdf[idx]) & (k[idx] < nd[idx]) & ((k[idx] < nd[idx] * qd[idx]) | (pmf[idx] > 1e-18))
+        out[drawn] = k
     return np.where(flip, n - out, out)
 
 

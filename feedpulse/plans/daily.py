@@ -101,6 +101,26 @@ def daily_metrics_backfill(spark: SparkSession, data_dir: str, start=PERIOD_STAR
     return load_days(spark, data_dir, start, end, target)
 
 
+def daily_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metric table as dashboards should read it: every day and slice once.
+
+    Days with feed rows are computed afresh, which replaces stale loads. Other days keep
+    their stored rows; where a slice was loaded more than once, the fullest load counts.
+    """
+    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    span = feed.agg(F.to_date(F.min("time")).alias("start"), F.to_date(F.max("time")).alias("end")).first()
+    stored = read_daily_metrics(spark, data_dir)
+    keys = ["event_date", "dimension", "dimension_value"]
+    measures = [c for c in stored.columns if c not in keys]
+    fullest = F.max(F.struct("views", "likes", *[c for c in measures if c not in ("views", "likes")])).alias("m")
+    if span.start is None:
+        return stored.groupBy(*keys).agg(fullest).select(*keys, *[F.col(f"m.{c}") for c in measures])
+    fresh = ops.daily_metrics(ops.user_activity_daily(ops.user_feed_daily(feed, span.start, span.end), ops.user_messages_daily(messages, span.start, span.end)))
+    days = feed.select(F.to_date("time").alias("event_date")).distinct()
+    old = stored.join(F.broadcast(days), "event_date", "left_anti").groupBy(*keys).agg(fullest)
+    return fresh.select(*stored.columns).unionByName(old.select(*keys, *[F.col(f"m.{c}") for c in measures]))
+
+
 def _utc_date(col: str = "time") -> str:
     return f"CAST({col} AT TIME ZONE 'UTC' AS DATE)"
 
@@ -161,6 +181,18 @@ USER_MESSAGES_DAILY_SQL = USER_MESSAGES_DAILY_TEMPLATE.format(start=PERIOD_START
 USER_ACTIVITY_DAILY_SQL = USER_ACTIVITY_DAILY_TEMPLATE.format(start=PERIOD_START, end=PERIOD_END)
 DAILY_METRICS_DAY_SQL = DAILY_METRICS_TEMPLATE.format(start=DAY, end=DAY)
 DAILY_METRICS_RANGE_SQL = DAILY_METRICS_TEMPLATE.format(start=PERIOD_START, end=PERIOD_END)
+DAILY_METRICS_HISTORY_SQL = f"""
+WITH days AS (SELECT DISTINCT {_utc_date()} AS event_date FROM feed_actions),
+fresh AS ({DAILY_METRICS_TEMPLATE.format(start="0001-01-01", end="9999-12-31")})
+SELECT event_date, dimension, dimension_value, {_COLS} FROM fresh
+UNION ALL
+SELECT event_date, dimension, dimension_value, {_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_date, dimension, dimension_value
+    ORDER BY views DESC, likes DESC, users_received DESC, messages_received DESC, users_sent DESC, messages_sent DESC) AS place
+  FROM daily_metrics WHERE event_date NOT IN (SELECT event_date FROM days))
+WHERE place = 1
+"""
 DIMENSION_SLICE_OS_SQL = f"SELECT * FROM ({DAILY_METRICS_DAY_SQL}) WHERE dimension = 'os'"
 DAILY_METRICS_SWAPPED_LABELS_SQL = f"""
 SELECT event_date, dimension, dimension_value, views, likes,

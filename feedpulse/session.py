@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import zipfile
 
@@ -68,9 +69,12 @@ def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable folder for one job's tables over one input folder.
 
     The folder is keyed by the input path so that reruns over the same input reuse
-    (and idempotently replace) their own tables, and different inputs never mix.
+    (and idempotently replace) their own tables, and different inputs never mix. Only
+    a local path is made absolute: one with a scheme, such as ``s3://``, means the same
+    from every working directory.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/feedpulse/{key}/{name}"
 
 

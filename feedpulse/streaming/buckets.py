@@ -7,10 +7,11 @@ watermark would drop rows that arrive hours late. Each micro-batch therefore
 replayed after a failure; (2) recomputes only the buckets the batch touched,
 from the partials of those days (partition pruning), keeps the other buckets of
 those days as published, and replaces those day partitions of the published
-table; (3) scores the buckets that have
-settled -- older than the lateness bound behind the newest event seen -- against
-the same slot 7, 14, 21 and 28 days earlier and appends new alerts to an outbox
-keyed by ``(ts, metric)``. Every step is idempotent, so a restart from the
+table; (3) scores the finished buckets, those before the newest event's bucket,
+against the same slot 7, 14, 21 and 28 days earlier and appends new alerts to an
+outbox keyed by ``(ts, metric)``. The outbox records what was sent and is never
+revised; the job's result is always scored anew from the buckets as they are now,
+so rows that arrive later correct it. Every step is idempotent, so a restart from the
 checkpoint loses no bucket, counts no row twice and repeats no alert. When the
 input is finished (``availableNow``), the remaining buckets are scored as well.
 """
@@ -28,7 +29,6 @@ from feedpulse.session import job_dir, materialize
 from feedpulse.sources import FEED_SCHEMA, MESSAGES_SCHEMA, append_new_rows, read_table_stream, replace_partitions, table_exists
 
 STREAM_COLUMNS = ["ts", "active_users_feed", "views", "likes", "ctr", "active_users_messages", "sent_messages"]
-LATENESS = dt.timedelta(hours=6, minutes=15)
 WEEKS_BACK = (7, 14, 21, 28)
 
 
@@ -79,13 +79,12 @@ def weekly_scores(published: DataFrame, candidates: DataFrame, threshold: float
 class BucketSink:
     """The ``foreachBatch`` function and the folders it maintains."""
 
-    def __init__(self, root: str, threshold: float = 0.15, lateness: dt.timedelta = LATENESS):
+    def __init__(self, root: str, threshold: float = 0.15):
         self.root = root
         self.partials = f"{root}/partials"
         self.published = f"{root}/buckets"
         self.outbox = f"{root}/alert_outbox"
         self.threshold = threshold
-        self.lateness = lateness
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,16 +112,16 @@ class BucketSink:
             # Materialised first: the days read here are about to be replaced.
             fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)))
         replace_partitions(fresh, self.published, "date", sort_cols=["ts"])
-        self.score_settled(spark, buckets)
+        self.queue_alerts(spark, buckets)
 
-    def score_settled(self, spark: SparkSession, touched: DataFrame | None, final: bool = False) -> None:
+    def queue_alerts(self, spark: SparkSession, touched: DataFrame | None, final: bool = False) -> None:
         if not table_exists(spark, self.published):
             return
         published = spark.read.parquet(self.published)
         newest = published.agg(F.max("ts")).first()[0]
         if newest is None:
             return
-        mark = newest if final else newest - self.lateness
+        mark = newest if final else newest - dt.timedelta(seconds=BUCKET_SECONDS)
         scored_upto = self._scored_upto(spark)
         window = published.where(F.col("ts") <= ts_lit(mark))
         if scored_upto is not None:
@@ -157,7 +156,7 @@ def run_stream(spark: SparkSession, data_dir: str, root: str | None = None, thre
         .start()
     )
     query.awaitTermination()
-    sink.score_settled(spark, None, final=True)
+    sink.queue_alerts(spark, None, final=True)
     return sink
 
 
@@ -168,6 +167,11 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def alert_stream_job(spark: SparkSession, data_dir: str, root: str | None = None, threshold: float = 0.15) -> DataFrame:
-    """Alerts of every bucket against up to four earlier weeks, queued once."""
+    """Alerts of every bucket against up to four earlier weeks; each is queued once.
+
+    Returns the alerts of the final buckets, which late rows may have changed since an
+    alert was queued.
+    """
     sink = run_stream(spark, data_dir, root, threshold)
-    return spark.read.parquet(sink.outbox).select("ts", "hm", "metric", "current_value", "baseline", "diff")
+    published = spark.read.parquet(sink.published)
+    return weekly_scores(published, published.select("ts"), threshold).where("is_alert").select("ts", "hm", "metric", "current_value", "baseline", "diff")

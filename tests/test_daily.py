@@ -90,3 +90,11 @@ def test_backfill_oracle(spark, sf001, scratch):
     assert assert_same(got, sf001, plans.DAILY_METRICS_RANGE_SQL) > 0
     again = plans.daily_metrics_backfill(spark, sf001, target=target)
     assert spark.read.parquet(target).count() == 2072 - 56 + again.count()
+
+
+def test_a_remote_folder_has_one_home_for_its_tables(spark, scratch, monkeypatch):
+    from feedpulse.session import job_dir
+
+    before = job_dir(spark, "s3://bucket/tables", "daily_metrics")
+    monkeypatch.chdir(scratch)
+    assert job_dir(spark, "s3://bucket/tables/", "daily_metrics") == before

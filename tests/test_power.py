@@ -57,3 +57,17 @@ def test_uplift_and_likes(spark, sf001):
 def test_power_without_uplift_is_near_alpha(spark, sf001):
     r = plans.power_job(spark, sf001, replicates=2000, reach=0.0).first()
     assert r.replicates == 2000 and abs(r.power - 5.0) <= 1.5
+
+
+def test_large_binomial_draws_are_exact():
+    import math
+
+    import numpy as np
+
+    from feedpulse.functions.random import binomial_from_uniform_np
+
+    n, p = 3000, 0.04
+    cdf = np.cumsum([math.exp(math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log1p(-p)) for k in range(400)])
+    u = np.linspace(0.001, 0.999, 997)
+    assert (binomial_from_uniform_np(np.full(997, n), np.full(997, p), u) == np.searchsorted(cdf, u)).all()
+    assert (binomial_from_uniform_np(np.array([10**6, 5, 0]), np.array([0.5, 1.0, 0.3]), np.full(3, 0.5)) == [500_000, 5, 0]).all()

@@ -79,3 +79,16 @@ def test_many_micro_batches_with_late_rows_equal_batch(spark, sf0001, scratch):
     assert _rows(got) == _rows(batch_metrics(spark, whole))
     batches = spark.read.parquet(sink.partials).select("batch_id").distinct().count()
     assert batches >= 3
+
+
+def test_alerts_follow_rows_that_arrive_after_a_stop_inside_a_bucket(spark, sf0001, scratch):
+    src, root = f"{scratch}/input", f"{scratch}/stream"
+    stop = F.lit("2025-02-20 10:07:00").cast("timestamp")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("feed_actions", "message_actions")}
+    for name, df in tables.items():
+        df.where(F.col("time") < stop).write.parquet(f"{src}/{name}.parquet/part=1")
+    stream.alert_stream_job(spark, src, root=root).count()
+    for name, df in tables.items():
+        df.where(F.col("time") >= stop).write.parquet(f"{src}/{name}.parquet/part=2")
+    continued = stream.alert_stream_job(spark, src, root=root)
+    assert _rows(continued) == _rows(stream.alert_stream_job(spark, sf0001, root=f"{scratch}/whole"))
