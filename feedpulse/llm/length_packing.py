@@ -38,8 +38,8 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, end_
         words, part, seen = encoder(vocabulary_file), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in text_slices(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = words.encode([text])[0] + end
+            for doc_id, own in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
+                data = own + end
                 n = len(data) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -5,16 +5,23 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A chunk is white space followed by a word. Both vocabularies split text before the white space that
-# follows a word, whatever comes later, so chunks encode one by one to the ids of the whole text. A
+# A chunk is a plain word with the blank before it, or else white space followed by a word. Both vocabularies
+# split text before the white space that follows a word and between a letter and a punctuation mark other
+# than an apostrophe, whatever comes later, so chunks encode one by one to the ids of the whole text. A
 # word followed by a rarer kind of white space than blank or newline stays in one chunk with the next.
-_CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-_MAX_WORDS = 300_000
+_PLAIN = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_CHUNK = re.compile(_PLAIN + r"(?![^ \n!-&(-/:-@\[-`{-~])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+_IS_PLAIN = re.compile(_PLAIN).fullmatch
+_MAX_WORDS = 800_000
 _MAX_CACHED_LENGTH = 64
+#: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,35 +42,42 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes] = {}
+        self._lowers = self._tokenizer.encode("A").ids == self._tokenizer.encode("a").ids
+        self._drops_blanks = self._tokenizer.encode(" a").ids == self._tokenizer.encode("a").ids
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, chunks: list[str]) -> None:
+        """Plain words are one piece of text each, so they go straight to the vocabulary's merges."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for chunk in chunks:
+            if _IS_PLAIN(chunk):
+                word = chunk.lower() if self._lowers else chunk
+                word = word.lstrip() if self._drops_blanks else word
+                piece = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids = [token.id for token in tokenize(piece)]
+                self._words[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(chunk)
+        encoding = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         word = np.array(encoding.word_ids, np.int64) if len(ids) else np.zeros(0, np.int64)
-        edges = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
+        edges = (4 * np.searchsorted(word, np.arange(len(others) + 1))).tolist()
         data = ids.tobytes()
-        self._words.update(zip(words, (data[a:b] for a, b in zip(edges, edges[1:]))))
+        self._words.update(zip(others, (data[a:b] for a, b in zip(edges, edges[1:]))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        out = []
-        for text in texts:
-            chunks = _CHUNK.findall(text or "")
-            try:
-                out.append(b"".join(map(self._words.__getitem__, chunks)))
-                continue
-            except KeyError:
-                pass
-            new = [c for c in set(chunks) if c not in self._words]
-            if len(self._words) + len(new) > _MAX_WORDS:
-                self._words.clear()
-                new = list(set(chunks))
-            self._learn(new)
-            out.append(b"".join(map(self._words.__getitem__, chunks)))
-            for c in new:
-                if len(c) > _MAX_CACHED_LENGTH:
-                    del self._words[c]
+        split = [_CHUNK.findall(text or "") for text in texts]
+        chunks = set().union(*split)
+        new = list(chunks.difference(self._words))
+        if len(self._words) + len(new) > _MAX_WORDS:
+            self._words.clear()
+            new = list(chunks)
+        self._learn(new)
+        out = [b"".join(map(self._words.__getitem__, own)) for own in split]
+        for chunk in new:
+            if len(chunk) > _MAX_CACHED_LENGTH:
+                del self._words[chunk]
         return out
 
 
