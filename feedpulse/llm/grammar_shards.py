@@ -31,14 +31,20 @@ SHARD_IDS = 2_000_000
 ROUNDS = 4
 PAIRS_A_ROUND = 8_000
 LEAST_COUNT = 50
+_SLOT_BITS = 20
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
 
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(symbols, pairs, expansions)`` of ``ids``.
 
-    A round ranks the pairs by count and replaces the most frequent ones together; where two
-    replacements overlap, the more frequent pair wins. No pair reaches past ``end_id``. ``pairs[k]``
-    is what symbol ``vocabulary + k`` stands for, ``expansions[k]`` its length in ids.
+    A round ranks the pairs by count and replaces the most frequent ones together. Where two replacements
+    overlap, or two pairs share a slot of the table that ranks are looked up in, the more frequent pair
+    wins. No pair reaches past ``end_id``. ``pairs[k]`` is what symbol ``vocabulary + k`` stands for,
+    ``expansions[k]`` its length in ids.
     """
     seq, pairs = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
     lengths, closes = np.ones(vocabulary, np.int64), np.zeros(vocabulary, bool)
@@ -55,13 +61,15 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray,
         chosen = usable[np.lexsort((found[usable], -counts[usable]))][:PAIRS_A_ROUND]
         if not len(chosen):
             break
-        by_value = np.argsort(found[chosen])
-        values = found[chosen][by_value]
-        at = np.minimum(np.searchsorted(values, both), len(values) - 1)
-        rank = np.where(values[at] == both, by_value[at], len(chosen))
+        values = np.r_[found[chosen], np.iinfo(np.uint64).max]
+        ranks = np.full(1 << _SLOT_BITS, len(chosen), np.int32)
+        ranks[_slot(values[-2::-1])] = np.arange(len(chosen))[::-1]
+        rank = ranks[_slot(both)]
+        rank[values[rank] != both] = len(chosen)
         before, after = np.r_[len(chosen) + 1, rank[:-1]], np.r_[rank[1:], len(chosen)]
         hit = np.flatnonzero((rank < len(chosen)) & (rank < before) & (rank <= after))
-        used, new = np.unique(rank[hit], return_inverse=True)
+        used = np.flatnonzero(np.bincount(rank[hit], minlength=len(chosen)))
+        new = np.searchsorted(used, np.arange(len(chosen)))[rank[hit]]
         left, right = (found[chosen][used] >> np.uint64(32)).astype(np.uint32), found[chosen][used].astype(np.uint32)
         seq[hit] = len(lengths) + new
         seq = np.delete(seq, hit + 1)
@@ -125,10 +133,10 @@ def write_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
             return pa.RecordBatch.from_pylist([_shard(part, number, ids, lengths, b"".join(data), words.vocabulary_size, end_id)], _ARROW)
 
         for batch in text_slices(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data += [words.encode([text])[0], end]
+            for doc_id, own in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
+                data += [own, end]
                 ids.append(doc_id)
-                lengths.append(len(data[-2]) // 4 + 1)
+                lengths.append(len(own) // 4 + 1)
                 size += lengths[-1]
                 if size >= SHARD_IDS:
                     yield close()
