@@ -13,9 +13,16 @@ BLOCK = 1 << 16
 
 
 def blocks(table: np.ndarray) -> list[tuple[int, bytes]]:
-    """``(block, counts)`` for the parts of a task's ``table`` that aren't all zero."""
-    parts = table.reshape(-1, BLOCK)
-    return [(i, parts[i].astype("<u4").tobytes()) for i in np.flatnonzero(parts.any(axis=1)).tolist()]
+    """``(block, counts)`` for the parts of a task's ``table`` that aren't all zero.
+
+    ``counts`` holds the places of the counters above zero (16 bits each), then their values (32 bits each),
+    so small tasks send little.
+    """
+    out = []
+    for i, part in enumerate(table.reshape(-1, BLOCK)):
+        if len(places := np.flatnonzero(part)):
+            out.append((i, places.astype("<u2").tobytes() + part[places].astype("<u4").tobytes()))
+    return out
 
 
 def add_up(df: DataFrame, size: int) -> np.ndarray:
@@ -28,7 +35,10 @@ def add_up(df: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+                data = counts.as_py()
+                cut = len(data) // 3
+                own = sums.setdefault(block, np.zeros(BLOCK, np.int64))
+                own[np.frombuffer(data[:cut], "<u2")] += np.frombuffer(data[cut:], "<u4")
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 

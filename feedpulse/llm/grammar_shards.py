@@ -132,7 +132,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
         def close() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_shard(part, number, ids, lengths, b"".join(data), words.vocabulary_size, end_id)], _ARROW)
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1_000_000):
             for doc_id, own in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
                 data += [own, end]
                 ids.append(doc_id)

@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, end_
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = encoder(vocabulary_file), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1_000_000):
             rows = []
             for doc_id, own in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
                 data = own + end

@@ -11,6 +11,7 @@ that aren't connected yet are verified, which leaves no link out.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,7 +149,7 @@ def _candidates(filed: DataFrame, percent: int, everything: bool) -> DataFrame:
             digest = np.frombuffer(b"".join(table.column("digest").to_pylist()), np.uint64).reshape(-1, DIGEST_WORDS)
             cuts, out = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1], True]).tolist(), []
             for a, b in zip(cuts, cuts[1:]):
-                members = key[a:b].tobytes()
+                members = hashlib.blake2b(key[a:b].tobytes(), digest_size=16).digest()
                 if members in seen or (part[a:b] == part[a]).all():
                     continue
                 seen.add(members)

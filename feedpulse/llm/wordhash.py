@@ -12,7 +12,7 @@ _STEP = int(_random.integers(0, 2**63)) * 2 + 1
 _BACK = pow(_STEP, -1, 2**64)
 #: Lower-cases A-Z and turns every kind of ASCII white space into a blank.
 FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_WINDOW = 1_000_000
+_WINDOW = 250_000
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

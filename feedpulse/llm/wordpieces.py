@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 _PLAIN = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
 _CHUNK = re.compile(_PLAIN + r"(?![^ \n!-&(-/:-@\[-`{-~])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _IS_PLAIN = re.compile(_PLAIN).fullmatch
-_MAX_WORDS = 800_000
+_MAX_WORDS = 400_000
 _MAX_CACHED_LENGTH = 64
 #: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on, in order.
 _HIDDEN = [*range(33), *range(127, 161), 173]
