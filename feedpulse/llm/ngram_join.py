@@ -26,6 +26,7 @@ from feedpulse.session import ship_package
 
 COUNTER_BITS = 21
 DIGEST_WORDS = 8
+MAX_REMEMBERED = 1_000_000
 
 
 def ngram_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -73,24 +74,33 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``(gram, key, n, place)``: each set under its rarest n-grams, as many as a link can't all miss."""
+    """``(gram, key, place)``: each set under its rarest n-grams, as many as a link can't all miss.
+
+    Rows are partitioned by n-gram. Copies within a task are filed once, so that large groups of them
+    don't crowd a partition.
+    """
     levels = docs.sparkSession.sparkContext.broadcast((4 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filed: set[int] = set()
         for batch in text_slices(batches):
             out = []
+            if len(filed) > MAX_REMEMBERED:
+                filed.clear()
             for s in ngram_sets(batch.column(1).to_pylist(), width):
-                if len(s):
+                own_key = scramble(s).sum(dtype=np.uint64)
+                if len(s) and int(own_key) not in filed:
+                    filed.add(int(own_key))
                     n = len(s)
                     take = n - int(_least_shared(np.int64(n), percent)) + 1
                     rarity = levels.value[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
                     own = s[np.argsort(rarity << np.uint64(56) | s >> np.uint64(8), kind="stable")[:take]]
-                    out.append((own, np.full(take, scramble(s).sum(dtype=np.uint64)), np.full(take, n), np.arange(take)))
+                    out.append((own, np.full(take, own_key), np.arange(take)))
             if out:
-                gram, key, n, place = (np.concatenate(c) for c in zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(key.view(np.int64)), pa.array(n, pa.int32()), pa.array(place, pa.int32())], ["gram", "key", "n", "place"])
+                gram, key, place = (np.concatenate(c) for c in zip(*out))
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(key.view(np.int64)), pa.array(place, pa.int32())], ["gram", "key", "place"])
 
-    return docs.mapInArrow(rarest, "gram long, key long, n int, place int")
+    return docs.mapInArrow(rarest, "gram long, key long, place int").repartition("gram").distinct()
 
 
 def _possible(i: int, others: np.ndarray, n: np.ndarray, place: np.ndarray, digest: np.ndarray, percent: int) -> np.ndarray:
@@ -248,17 +258,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     described = stored(_facts(docs, width), "ngram-facts")
     facts = described.where("n IS NOT NULL").select("doc_id", "n", "key", "digest")
     keys = facts.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    filed = _prefixes(docs.where("doc_id IS NOT NULL"), width, percent, add_up(described, 1 << COUNTER_BITS)).distinct()
+    filed = _prefixes(docs.where("doc_id IS NOT NULL"), width, percent, add_up(described, 1 << COUNTER_BITS))
     shared = filed.withColumn("together", F.count("*").over(Window.partitionBy("gram"))).where("together > 1")
     shared = stored(shared.drop("together"), "shared-ngrams")
-    degree = shared.groupBy("key").agg(F.count("*").alias("degree")).join(facts.select("key", "digest").dropDuplicates(["key"]), "key")
+    degree = shared.groupBy("key").agg(F.count("*").alias("degree")).join(facts.select("key", "n", "digest").dropDuplicates(["key"]), "key")
     filed = stored(shared.join(degree, "key"), "filed")
     first = stored(_candidates(filed.withColumn("part", F.col("key")), percent, False), "likely-pairs")
     links = stored(_verified(first, docs, keys, width, percent), "verified-links")
     parts = connected(links)
     labelled = filed.join(parts, "key", "left").withColumn("part", F.coalesce("part", "key"))
-    open_grams = labelled.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("gram")
-    rest = stored(_candidates(labelled.join(open_grams, "gram", "left_semi"), percent, True).join(first, ["a", "b"], "left_anti"), "remaining-pairs")
+    rest = stored(_candidates(labelled, percent, True).join(first, ["a", "b"], "left_anti"), "remaining-pairs")
     parts = connected(links.unionByName(_verified(rest, docs, keys, width, percent)))
     whole = facts.join(parts, "key", "left").select("doc_id", "n", F.coalesce("part", "key").alias("part"))
     names = whole.where("part IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("component_id"))
