@@ -15,13 +15,13 @@ BLOCK = 1 << 16
 def blocks(table: np.ndarray) -> list[tuple[int, bytes]]:
     """``(block, counts)`` for the parts of a task's ``table`` that aren't all zero.
 
-    ``counts`` holds the places of the counters above zero (16 bits each), then their values (32 bits each),
-    so small tasks send little.
+    ``counts`` holds a bit for each counter, set if it is above zero, then the values of those counters:
+    first all their lowest bytes, then all second ones and so on. Mostly zero, it compresses well.
     """
     out = []
     for i, part in enumerate(table.reshape(-1, BLOCK)):
-        if len(places := np.flatnonzero(part)):
-            out.append((i, places.astype("<u2").tobytes() + part[places].astype("<u4").tobytes()))
+        if len(values := part[part > 0]):
+            out.append((i, np.packbits(part > 0).tobytes() + values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()))
     return out
 
 
@@ -35,10 +35,10 @@ def add_up(df: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = counts.as_py()
-                cut = len(data) // 3
+                data = np.frombuffer(counts.as_py(), np.uint8)
+                above_zero = np.unpackbits(data[: BLOCK // 8]).view(bool)
                 own = sums.setdefault(block, np.zeros(BLOCK, np.int64))
-                own[np.frombuffer(data[:cut], "<u2")] += np.frombuffer(data[cut:], "<u4")
+                own[above_zero] += np.ascontiguousarray(data[BLOCK // 8 :].reshape(4, -1).T).view("<u4").ravel()
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 
