@@ -1,8 +1,8 @@
 """Search for benchmark passages in training documents by spaced seeds.
 
 A seed is a fixed mask over neighbouring words: words under its gaps are ignored, so a passage is found
-even where some words were replaced. Seeds of both sides are joined on their hash, and every hit is
-verified by comparing the words around it one by one.
+even where some words were replaced. Seeds of both sides are joined on their hash, and every alignment of
+a document with an item that shares a seed is verified by comparing the words one by one.
 """
 
 from __future__ import annotations
@@ -22,44 +22,52 @@ from feedpulse.session import ship_package
 MASKS = [[i for i, c in enumerate(mask) if c == "1"] for mask in ("110110110011", "101101011101", "111001101011")]
 SPAN = 12
 COMPARED = 24
-CONTEXT = 48
-_FILTER_BITS = 26
+#: Bits of the sieve for each seed of the benchmark, at least.
+SIEVE_BITS = 32
 
 
-def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    low = np.uint64((1 << _FILTER_BITS) - 1)
-    return hashes & low, hashes >> np.uint64(64 - _FILTER_BITS)
+def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two places of each hash in a field of ``2 ** bits`` bits."""
+    return hashes & np.uint64((1 << bits) - 1), hashes >> np.uint64(64 - bits)
 
 
-def item_seeds(items: DataFrame) -> DataFrame:
-    """``(seed, item_id, at, words)`` for every seed of every item; null texts and items under SPAN words have none."""
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def item_words(items: DataFrame) -> DataFrame:
+    """``(passage, item_id, words)``: the hashed words of every item and a key of them; null texts and items under SPAN words have none."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, rows = hash_words(batch.column(1).to_pylist()), []
-            for item, a, b in zip(batch.column(0).to_pylist(), words.edges, words.edges[1:]):
-                own = words.hashes[a:b]
-                for mask in MASKS:
-                    found, at = np.unique(window_hashes(own, mask), return_index=True)
-                    rows += [(s, item, p, own.tobytes()) for s, p in zip(found.view(np.int64).tolist(), at.tolist())]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["seed", "item_id", "at", "words"])
+            words = hash_words(batch.column(1).to_pylist())
+            own = [words.hashes[a:b].tobytes() if b - a >= SPAN else None for a, b in zip(words.edges, words.edges[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], ["item_id", "words"])
+
+    found = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, "item_id long, words binary")
+    return found.where("words IS NOT NULL").distinct().select(F.xxhash64("words").alias("passage"), "item_id", "words")
 
-    return items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(seeds, "seed long, item_id long, at int, words binary")
 
+def passage_seeds(passages: DataFrame) -> DataFrame:
+    """``(seed, passage, at)`` for every seed of every passage."""
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for passage, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.concatenate([window_hashes(np.frombuffer(words, np.uint64), mask)[: len(words) // 8 - SPAN + 1] for mask in MASKS])
+                at = np.tile(np.arange(len(found) // len(MASKS), dtype=np.int32), len(MASKS))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), passage, np.int64)), pa.array(at)], ["seed", "passage", "at"])
+
+    return passages.select("passage", "words").distinct().mapInArrow(seeds, "seed long, passage long, at int")
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """Two bits for each benchmark seed in a bit field whose size doesn't depend on the benchmark."""
-    bits = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
-    for row in seeds.select("seed").distinct().toLocalIterator():
-        for place in _filter_places(np.array([row["seed"]], np.int64).view(np.uint64)):
-            bits[place >> np.uint64(3)] |= np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
-    return bits
 
+def _sieve(seeds: DataFrame) -> tuple[np.ndarray, int]:
+    """Two bits for each benchmark seed in a bit field that grows with their number, and the logarithm of its size."""
+    known = seeds.select("seed").distinct().toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64)
+    bits = max(16, (SIEVE_BITS * len(known)).bit_length())
+    field = np.zeros(1 << (bits - 3), np.uint8)
+    for place in _places(known, bits):
+        np.bitwise_or.at(field, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    return field, bits
 
-def _overlap(doc: np.ndarray, doc_at: int, item: np.ndarray, item_at: int) -> tuple[int, int]:
+
+def _overlap(doc: np.ndarray, shift: int, item: np.ndarray) -> tuple[int, int]:
     """Most equal words in a stretch of ``COMPARED`` aligned words (or the whole item), and the stretch's length."""
     n = min(COMPARED, len(item))
-    shift = doc_at - item_at
     a, b = max(0, -shift), min(len(item), len(doc) - shift)
     if b - a < n:
         return 0, n
@@ -72,50 +80,44 @@ def find_passages(docs: DataFrame, items: DataFrame, least_percent: int = 80) ->
 
     A passage is a stretch of 24 neighbouring words (all words of a shorter item) of which
     ``least_percent`` are the same in the same places, A-Z in any case. Null and empty texts hold none.
-    Documents are first sifted by a bit field of the benchmark's seeds, so only hits are shuffled; of
-    neighbouring hits every eighth is kept, since they belong to one passage.
+    Documents are first sifted by a bit field of the benchmark's seeds, so only hits are shuffled. Every
+    hit is joined on its exact seed; hits with the same document, item and alignment are verified once.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    seeds = stored(item_seeds(items), "benchmark-seeds")
-    known = spark.sparkContext.broadcast(_filter(seeds))
+    passages = stored(item_words(items), "benchmark-words")
+    seeds = stored(passage_seeds(passages), "benchmark-seeds")
+    sieve = spark.sparkContext.broadcast(_sieve(seeds))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        has = lambda place: known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        field, bits = sieve.value
+        has = lambda place: field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
         for batch in text_slices(batches):
             words, ids = hash_words(batch.column(1).to_pylist()), batch.column(0)
-            found = np.zeros(max(0, len(words.hashes) - SPAN + 1), np.uint64)
-            hit = np.zeros(len(found), bool)
             for mask in MASKS:
                 own = window_hashes(words.hashes, mask)
-                first, second = _filter_places(own)
-                new = np.flatnonzero(has(first) & ~hit)
-                new = new[has(second[new]) == 1]
-                found[new], hit[new] = own[new], True
-            at = np.flatnonzero(hit)
-            doc = np.searchsorted(words.edges, at, "right") - 1
-            inside = at + SPAN <= words.edges[doc + 1]
-            at, doc = at[inside], doc[inside]
-            if not len(at):
-                continue
-            opens = np.r_[True, (np.diff(at) > 1) | (np.diff(doc) > 0)]
-            run_start = at[np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))]
-            keep = (at - run_start) % 8 == 0
-            at, doc = at[keep], doc[keep]
-            first = np.maximum(at - CONTEXT, words.edges[doc])
-            last = np.minimum(at + CONTEXT, words.edges[doc + 1])
-            around = [words.hashes[a:b].tobytes() for a, b in zip(first, last)]
-            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), ids.take(pa.array(doc)), pa.array(at - first, pa.int32()), pa.array(around, pa.binary())], ["seed", "doc_id", "place", "around"])
+                first, second = _places(own, bits)
+                at = np.flatnonzero(has(first))
+                at = at[has(second[at]) == 1]
+                doc = np.searchsorted(words.edges, at, "right") - 1
+                inside = at + SPAN <= words.edges[doc + 1]
+                at, doc = at[inside], doc[inside]
+                yield pa.RecordBatch.from_arrays([pa.array(own[at].view(np.int64)), ids.take(pa.array(doc)), pa.array((at - words.edges[doc]).astype(np.int32))], ["seed", "doc_id", "place"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pydict()
-            found = [_overlap(np.frombuffer(d, np.uint64), p, np.frombuffer(i, np.uint64), q) for d, p, i, q in zip(rows["around"], rows["place"], rows["words"], rows["at"])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.int32())], ["doc_id", "item_id", "equal_words", "compared_words"])
-
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hits, "seed long, doc_id long, place int, around binary")
-    pairs = found.join(small_side(seeds, 200_000), "seed").select("doc_id", "item_id", "around", "place", "words", "at")
-    checked = pairs.mapInArrow(verify, "doc_id long, item_id long, equal_words int, compared_words int")
+        for batch in text_slices(batches):
+            words, rows = hash_words(batch.column(1).to_pylist()), []
+            for doc_id, a, b, aligned in zip(batch.column(0).to_pylist(), words.edges, words.edges[1:], batch.column(2)):
+                rows += [(doc_id, x["item_id"], *_overlap(words.hashes[a:b], x["shift"], np.frombuffer(x["words"], np.uint64))) for x in aligned.as_py()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "item_id", "equal_words", "compared_words"])
+
+    found = texts.mapInArrow(hits, "seed long, doc_id long, place int").join(small_side(seeds), "seed")
+    aligned = found.select("doc_id", "passage", (F.col("place") - F.col("at")).alias("shift")).distinct().join(small_side(passages, 200_000), "passage")
+    aligned = stored(aligned.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("aligned")), "alignments")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc"))
+    holders = texts.join(small_side(aligned.select("_doc")), same, "left_semi").join(small_side(aligned, 50_000), same)
+    checked = holders.select("doc_id", "text", "aligned").mapInArrow(verify, "doc_id long, item_id long, equal_words int, compared_words int")
     return checked.where(F.col("equal_words") * 100 >= F.col("compared_words") * least_percent).groupBy("doc_id", "item_id").agg(F.max("equal_words").alias("equal_words"), F.max("compared_words").alias("compared_words"))
 
 

@@ -83,6 +83,19 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert spaced_seeds.find_passages(df.limit(0), benchmark).count() == 0
 
 
+def test_a_short_item_is_found_next_to_words_of_another(spark):
+    short, other = [f"s{i}" for i in range(16)], [f"o{i}" for i in range(20)]
+    items = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(other + short[:11]))], "item_id long, text string")
+    docs = spark.createDataFrame([(5, " ".join(["before", other[-1], *short, "after"])), (None, " ".join(short))], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.equal_words) for r in spaced_seeds.find_passages(docs, items).collect()}
+    assert got == {(5, 1, 16), (None, 1, 16)}
+
+
+def test_the_sieve_grows_with_the_benchmark(spark):
+    few, many = (spaced_seeds._sieve(spark.range(n).select(F.xxhash64("id").alias("seed")))[0] for n in (1_000, 4_000_000))
+    assert np.unpackbits(few).mean() < 0.07 and np.unpackbits(many).mean() < 0.07
+
+
 def test_code_lengths_are_a_distribution():
     counts = np.zeros(language_ppm.ALPHABET**4)
     rng = np.random.default_rng(2)
