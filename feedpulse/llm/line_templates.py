@@ -1,9 +1,11 @@
 """Removal of lines that recur across documents, found by a tree of line templates.
 
-A line's place in the tree is its number of words (runs without blanks) and its first words, words with
-digits being variable. Each leaf has one general template: the most frequent word at each position. Lines that agree
-with it in most positions are one template with variable fields; other lines stand for themselves. Of
-every template that occurs in several documents, only the document with the smallest id keeps its lines.
+A line's place in the tree is its number of words (runs without blanks) and its first words. Words with
+digits are variable fields if enough fixed words surround them; lines that are mostly numbers, such as rows of
+a table, are told apart by their exact words. Each leaf has one general template: the most frequent word at
+each position. Long lines that agree with it in most positions are one template with variable fields; other
+lines stand for themselves. Of every template that occurs in several documents, only the document with the
+smallest id keeps its lines.
 """
 
 from __future__ import annotations
@@ -16,13 +18,20 @@ from feedpulse.llm.frames import read_documents, small_side, stored
 LEADING_WORDS = 4
 LEAST_WORDS = 3
 AGREEMENT = 0.8
+#: Fixed words that a line needs for its words with digits to be variable, and for each of those.
+FIXED_WORDS, FIXED_PER_FIELD = 4, 2
+#: Fixed words that two lines must share before other words than those with digits may differ.
+SHARED_WORDS = 8
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line: hashes of its words (variable ones alike), its leaf and its exact form."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")).otherwise(F.col("line"))
-    lines = lines.withColumn("words", F.array_remove(F.split(masked, " "), "")).where(F.size("words") >= LEAST_WORDS)
+    words = lambda line: F.array_remove(F.split(line, " "), "")
+    lines = lines.withColumn("masked", F.when(F.col("line").rlike("[0-9]"), words(F.regexp_replace("line", "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#"))))
+    fixed = F.size(F.array_remove("masked", "#"))
+    general = (fixed >= FIXED_WORDS) & (fixed >= FIXED_PER_FIELD * (F.size("masked") - fixed))
+    lines = lines.withColumn("words", F.when(general, F.col("masked")).otherwise(words(F.col("line")))).where(F.size("words") >= LEAST_WORDS)
     return lines.select("doc_id", "line_no", "words", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"), F.xxhash64("words").alias("exact"))
 
 
@@ -31,13 +40,14 @@ def _general_lines(docs: DataFrame, forms: DataFrame) -> DataFrame:
     varied = forms.groupBy("leaf").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b")).where("n > 1 AND a < b").select("leaf")
     wanted = stored(forms.join(varied, "leaf", "left_semi").select("exact", F.col("first").alias("doc_id")), "line-forms")
     holders = small_side(wanted.select("doc_id").distinct())
-    words = stored(_lines(docs.select("doc_id", "text").join(holders, "doc_id", "left_semi")).join(small_side(wanted), ["exact", "doc_id"], "left_semi").select("exact", "leaf", F.expr("transform(words, w -> xxhash64(w))").alias("words")), "form-words")
-    words = words.groupBy("leaf", "exact").agg(F.first("words").alias("words"))
+    words = stored(_lines(docs.select("doc_id", "text").join(holders, "doc_id", "left_semi")).join(small_side(wanted), ["exact", "doc_id"], "left_semi").select("exact", "leaf", F.expr("size(filter(words, w -> w != '#' AND NOT w RLIKE '[0-9]'))").alias("fixed"), F.expr("transform(words, w -> xxhash64(w))").alias("words")), "form-words")
+    words = words.groupBy("leaf", "exact").agg(F.first("words").alias("words"), F.first("fixed").alias("fixed"))
     counts = words.select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count()
     usual = counts.groupBy("leaf", "at").agg(F.max(F.struct("count", "word")).alias("top")).select("leaf", "at", "top.word")
     template = usual.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("template"))
     same = F.expr("aggregate(zip_with(words, template, (w, t) -> int(w = t.word)), 0, (n, x) -> n + x)")
-    return words.join(template, "leaf").where(same >= AGREEMENT * F.size("words")).select("exact", "leaf")
+    agreeing = words.join(template, "leaf").withColumn("same", same)
+    return agreeing.where((F.col("same") >= AGREEMENT * F.size("words")) & (F.col("fixed") - (F.size("words") - F.col("same")) >= SHARED_WORDS)).select("exact", "leaf")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

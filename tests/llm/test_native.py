@@ -78,6 +78,17 @@ def test_lines_stay_in_their_first_document_only(spark):
     assert line_templates.drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_rows_of_numbers_and_short_lines_are_no_templates(spark):
+    # Made up for the test: table rows of equal width, a repeated row, labelled figures, short lines with one start.
+    rows = [
+        (1, "12 7 90\nrow 5 6 7 8\nthe cat sat on mats\nshare 1 2 3\n1 2 3 4 5 6 7 8 9 10"),
+        (2, "3 44 8\nrow 5 6 7 9\nthe cat sat on hats\nshare 1 2 3\n1 2 3 4 5 6 7 8 9 11"),
+        (3, "12 7 91\nrow 1 6 7 8\nthe cat sat on rats\nshare 1 2 4\n1 2 3 4 5 6 7 8 9 12"),
+    ]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (rows[1][1].replace("share 1 2 3\n", ""), 1), 3: (rows[2][1], 0)}
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
