@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,11 @@ def blocks(table: np.ndarray) -> list[tuple[int, bytes]]:
     return out
 
 
-def add_up(df: DataFrame, size: int) -> np.ndarray:
+def add_up(df: DataFrame, size: int, finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """The sum of all tasks' tables (block int, counts binary), which has ``size`` counters.
 
     Every task adds up its blocks as they come, so neither the number of tasks nor the corpus matters
-    for memory; the driver gets the ``size`` sums.
+    for memory; the driver gets the ``size`` sums, or the single bytes that ``finish`` makes of a block's.
     """
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -40,9 +40,9 @@ def add_up(df: DataFrame, size: int) -> np.ndarray:
                 own = sums.setdefault(block, np.zeros(BLOCK, np.int64))
                 own[above_zero] += np.ascontiguousarray(data[BLOCK // 8 :].reshape(4, -1).T).view("<u4").ravel()
         if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.astype("<i8").tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([(finish(x) if finish else x.astype("<i8")).tobytes() for x in sums.values()], pa.binary())], ["block", "counts"])
 
-    table = np.zeros(size, np.int64)
+    table = np.zeros(size, np.int8 if finish else np.int64)
     for row in df.where(F.col("block").isNotNull()).select("block", "counts").repartition("block").mapInArrow(total, "block int, counts binary").toLocalIterator():
-        table[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], "<i8")
+        table[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], table.dtype)
     return table

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.llm import context_mixing, language_ppm, ngram_join, spaced_seeds
+from feedpulse.llm import context_mixing, language_ppm, ngram_join, spaced_seeds, text_model
 from feedpulse.llm.frames import read_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,3 +156,25 @@ def test_scores_of_odd_rows(spark):
     assert context_mixing.score_documents(docs.limit(0)).count() == 0
     alone = context_mixing.score_documents(docs.where("held_out")).first()
     assert alone.n_known == 0 and alone.train_tokens == 0
+
+
+def test_shuffled_words_take_more_bits(spark):
+    # Made up for the test: sentences with a fixed order of words.
+    rng = np.random.default_rng(3)
+    names, verbs, things = (["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(40)] for _ in range(3))
+    text = lambda: " ".join(f"{names[i]} {verbs[i]} {things[i]}" for i in rng.integers(0, 40, 60))
+    fluent = text()
+    rows = [(i, text(), False) for i in range(100)] + [(200, fluent, True), (201, " ".join(rng.permutation(fluent.split())), True)]
+    got = {r.doc_id: r for r in context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert 0 < got[200].bits_per_byte < 0.8 * got[201].bits_per_byte
+
+
+def test_half_bytes_after_a_context_are_a_distribution():
+    counts = np.random.default_rng(4).integers(0, 9, 1 << 16)
+    model = text_model.TextModel(text_model.votes(counts), np.full((text_model.GATES, text_model.PREDICTORS + 1), 0.3, np.float32), np.full((256, text_model.CELLS), 0.5))
+    model.learn(["the cat", "then"])
+    texts = [chr(i) for i in range(128)]
+    ends = np.array([model.code_lengths([t])[0] for t in texts])
+    assert np.exp2(-ends).sum() < 1 and np.allclose(model.code_lengths(texts), ends)
+    long = "the cat and the hat " * 60_000
+    assert np.isfinite(model.code_lengths([long, None, ""])).all()
