@@ -54,6 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_dir(spark: SparkSession) -> str:
+    """The folder under which jobs keep their tables from run to run.
+
+    It is ``spark.feedpulse.output.dir`` if set, else the shared folder. A folder given to the
+    context by ``setCheckpointDir`` counts as it was given: Spark puts each application's checkpoints
+    in a new folder below it, where the next run would not find the tables.
+    """
+    named = spark.conf.get("spark.feedpulse.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else shared_dir(spark).rpartition("/")[0]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder now, with its lineage cut.
 
@@ -75,7 +86,7 @@ def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     place = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
     key = hashlib.sha1(place.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/feedpulse/{key}/{name}"
+    return f"{output_dir(spark)}/feedpulse/{key}/{name}"
 
 
 _SHIPPED: set[str] = set()

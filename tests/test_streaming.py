@@ -92,3 +92,40 @@ def test_alerts_follow_rows_that_arrive_after_a_stop_inside_a_bucket(spark, sf00
         df.where(F.col("time") >= stop).write.parquet(f"{src}/{name}.parquet/part=2")
     continued = stream.alert_stream_job(spark, src, root=root)
     assert _rows(continued) == _rows(stream.alert_stream_job(spark, sf0001, root=f"{scratch}/whole"))
+
+
+def test_a_bucket_that_is_being_filled_is_neither_published_nor_scored(spark, sf0001, scratch):
+    src, root = f"{scratch}/input", f"{scratch}/stream"
+    open_bucket = F.lit("2025-02-18 14:15:00").cast("timestamp")
+    stop = F.lit("2025-02-18 14:22:00").cast("timestamp")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("feed_actions", "message_actions")}
+    # Made up for the test: messages of the minutes in which the run stops, far fewer than in other weeks.
+    extra = tables["message_actions"].limit(2).withColumn("time", stop - F.expr("INTERVAL 1 MINUTE"))
+    for name, df in tables.items():
+        early = df.where(F.col("time") < stop)
+        (early.unionByName(extra) if name == "message_actions" else early).write.parquet(f"{src}/{name}.parquet/part=1")
+    for _ in range(2):  # nothing changes while no rows arrive
+        got = stream.stream_bucket_metrics(spark, src, root=root, ended=False)
+        assert got.agg(F.max("ts") < open_bucket).first()[0]
+        assert spark.read.parquet(f"{root}/alert_outbox").where(F.col("ts") >= open_bucket).isEmpty()
+    for name, df in tables.items():
+        df.where(F.col("time") >= stop).write.parquet(f"{src}/{name}.parquet/part=2")
+    waiting = stream.stream_bucket_metrics(spark, src, root=root, ended=False, delay_buckets=4)
+    newest = batch_metrics(spark, sf0001).agg(F.max("ts")).first()[0]
+    assert (newest - waiting.agg(F.max("ts")).first()[0]).total_seconds() >= 5 * 900
+    assert waiting.where(F.col("ts") == open_bucket).first().sent_messages >= 2
+    final = {r[0]: r for r in _rows(stream.stream_bucket_metrics(spark, src, root=root))}
+    want = {r[0]: r for r in _rows(batch_metrics(spark, sf0001))}
+    assert {t: r for t, r in final.items() if r != want.get(t)}.keys() == {stop_bucket(spark, open_bucket)}
+
+
+def stop_bucket(spark, column):
+    return spark.range(1).select(column).first()[0]
+
+
+def test_tables_stay_where_the_checkpoint_folder_was_named(spark, sf0001):
+    from feedpulse.session import job_dir, output_dir
+
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        assert spark.sparkContext.getCheckpointDir().startswith(output_dir(spark) + "/")
+        assert job_dir(spark, sf0001, "x").startswith(output_dir(spark))
