@@ -26,20 +26,6 @@ def hash_uniform(seed: int, salt: str, *keys: str | Column) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
 
 
-def poisson_from_uniform(u: Column, mean: float = 1.0, tail: float = 1e-17) -> Column:
-    """Inverse-CDF Poisson draw as a ``when`` ladder (exact until the tail mass)."""
-    k = 0
-    pmf = math.exp(-mean)
-    cdf = pmf
-    expr = F.when(u < F.lit(cdf), F.lit(k))
-    while k < mean or (1.0 - cdf > tail and pmf > 1e-18):
-        k += 1
-        pmf *= mean / k
-        cdf += pmf
-        expr = expr.when(u < F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(k + 1))
-
-
 def _log_choose(n: np.ndarray, k: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1) for a, b in zip(n.tolist(), k.tolist())], dtype=np.float64)
 

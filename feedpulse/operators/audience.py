@@ -48,18 +48,17 @@ def _lifecycle_rows(feed: DataFrame, as_of) -> DataFrame:
     )
 
 
-def weekly_lifecycle(feed: DataFrame, as_of, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def weekly_lifecycle(feed: DataFrame, as_of) -> DataFrame:
     """``(this_week, status, count_users)``; 'gone' counts are negative.
 
     'retained' = active in the week and the week before, 'new' = active but not
     the week before (returning users included), 'gone' = active the week before
     only, for weeks whose Monday is not after ``as_of``.
     """
-    rows = _lifecycle_rows(feed, as_of)
-    counted = F.approx_count_distinct("user_id", rsd) if approximate else F.count("*")
     return (
-        rows.groupBy("this_week", "status")
-        .agg(counted.cast("long").alias("n"))
+        _lifecycle_rows(feed, as_of)
+        .groupBy("this_week", "status")
+        .agg(F.count("*").cast("long").alias("n"))
         .select(
             "this_week",
             "status",
@@ -68,6 +67,25 @@ def weekly_lifecycle(feed: DataFrame, as_of, approximate: bool = False, rsd: flo
     )
 
 
+def approx_weekly_lifecycle(feed: DataFrame, as_of, lg_entries: int = 16) -> DataFrame:
+    """:func:`weekly_lifecycle` from one sketch of each week's users.
+
+    Theta sketches can be intersected and subtracted, so neighbouring weeks give all three
+    statuses and no user's history is gathered. A sketch samples ``2 ** lg_entries`` users
+    (512 KB at 16) and is exact below that; above, the error is about 0.4% of the users of
+    both weeks.
+    """
+    week = week_monday(F.to_date("time")).alias("this_week")
+    weeks = feed.where(up_to_day("time", as_of)).groupBy(week).agg(F.theta_sketch_agg("user_id", lg_entries).alias("now"))
+    before = weeks.select(F.date_add("this_week", 7).alias("this_week"), F.col("now").alias("before"))
+    size = F.theta_sketch_estimate
+    only = lambda a, b: F.when(F.col(b).isNull(), size(a)).otherwise(size(F.theta_difference(a, b)))
+    statuses = {"new": only("now", "before"), "retained": size(F.theta_intersection("now", "before")), "gone": -only("before", "now")}
+    pair = weeks.join(before, "this_week", "full").where(F.col("this_week") <= date_lit(as_of))
+    counts = F.inline(F.array(*[F.struct(F.lit(name).alias("status"), n.cast("long").alias("count_users")) for name, n in statuses.items()]))
+    return pair.select("this_week", counts).where("count_users != 0")
+
+
 def lifecycle_matrix(lifecycle: DataFrame) -> DataFrame:
     """One row per week with gone, new and retained columns (0 where absent)."""
     wide = lifecycle.groupBy("this_week").pivot("status", STATUSES).agg(F.sum("count_users"))

@@ -1,6 +1,7 @@
-"""Whole-app engagement: who uses the feed, the messenger or both, and rolling audiences.
+"""Whole-app engagement: who uses the feed, the messenger or both, rolling audiences, sessions
+and the daily product metrics.
 
-Both operators first reduce events to distinct (day, user) pairs with a partial
+The audience operators first reduce events to distinct (day, user) pairs with a partial
 aggregation, so a heavy account costs one row per active day however many events
 it logs. Everything after that is bounded by users x days, and the per-day tables
 at the end by the number of days.
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, date_lit, in_days, ratio
+from feedpulse.session import materialize
 
 
 def app_audience_daily(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
@@ -80,3 +82,52 @@ def rolling_active_users(feed: DataFrame, start, end, week: int = 7, month: int
     return counts.where(F.col("event_date") >= date_lit(start)).select(
         "event_date", "dau", "wau", "mau", ratio("dau", "mau").alias("stickiness")
     )
+
+
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def app_sessions(feed: DataFrame, messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session: user_id, session_start, session_end, seconds, feed_events, messages.
+
+    Activity is any feed row and any message sent. A session ends after more than ``gap_seconds``
+    without activity, and at midnight. So a user's days are independent of each other, and even an
+    account that makes a third of all events is spread over as many groups as it has days. One
+    shuffle serves all steps: moments with several events are merged, then gaps are found.
+    """
+    f = feed.select("user_id", "time", F.lit(1).alias("f"), F.lit(0).alias("m"))
+    m = messages.select("user_id", "time", F.lit(0).alias("f"), F.lit(1).alias("m"))
+    dealt = f.unionByName(m).withColumn("day", F.to_date("time")).repartition("user_id", "day")
+    moments = dealt.groupBy("user_id", "day", "time").agg(F.sum("f").alias("f"), F.sum("m").alias("m"))
+    in_order = Window.partitionBy("user_id", "day").orderBy("time")
+    idle = F.unix_micros("time") - F.unix_micros(F.lag("time").over(in_order))
+    numbered = moments.withColumn("idle", idle).withColumn("session", F.count_if(F.col("idle") > gap_seconds * 1_000_000).over(in_order))
+    start, end = F.min("time"), F.max("time")
+    return numbered.groupBy("user_id", "day", "session").agg(
+        start.alias("session_start"), end.alias("session_end"), ((F.unix_micros(end) - F.unix_micros(start)) / 1e6).alias("seconds"),
+        F.sum("f").cast("long").alias("feed_events"), F.sum("m").cast("long").alias("messages"),
+    ).drop("day", "session")
+
+
+def product_metrics(sessions: DataFrame) -> DataFrame:
+    """Per day of :func:`app_sessions`: active and new users, the share of the new ones who are active
+    exactly 1 and 7 days later, sessions and their mean length.
+
+    A return is counted on the day it happens, as a user's activity 1 or 7 days after their first day.
+    It then joins the newcomers of the earlier day, one row per day.
+    """
+    day = F.to_date("session_start").alias("event_date")
+    user_days = sessions.groupBy("user_id", day).agg(F.count("*").alias("sessions"), F.sum("seconds").alias("seconds"))
+    age = F.date_diff("event_date", F.min("event_date").over(Window.partitionBy("user_id")))
+    days = user_days.withColumn("age", age).groupBy("event_date").agg(
+        F.count("*").alias("active_users"), F.count_if(F.col("age") == 0).alias("new_users"),
+        *[F.count_if(F.col("age") == n).alias(f"back_{n}") for n in (1, 7)],
+        F.sum("sessions").cast("long").alias("sessions"), F.sum("seconds").alias("seconds"),
+    )
+    days = materialize(days)  # one row per day, read several times below
+    last, out = days.agg(F.max("event_date")).first()[0], days
+    for n in (1, 7):
+        later = days.select(F.date_sub("event_date", n).alias("event_date"), F.col(f"back_{n}").alias("returned"))
+        share = ratio(F.coalesce("returned", F.lit(0)), F.col("new_users"))
+        out = out.join(F.broadcast(later), "event_date", "left").withColumn(f"retention_{n}", F.when(F.date_add("event_date", n) <= F.lit(last), share)).drop("returned")
+    return out.select("event_date", "active_users", "new_users", "retention_1", "retention_7", "sessions", ratio("seconds", "sessions").alias("mean_session_seconds"))

@@ -6,12 +6,18 @@ Per-user CTR is computed once and every test branches from it. Arms are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import in_days, is_like, is_view, ratio
-from feedpulse.functions.random import hash_uniform, poisson_from_uniform
-from feedpulse.operators.hypothesis import mann_whitney_test, welch_test
+from feedpulse.functions.columns import as_date, in_days, is_like, is_view, ratio
+from feedpulse.operators.hypothesis import mann_whitney_test, welch_from_moments, welch_test
+from feedpulse.session import ship_package
 
 # Spark's xxhash64 starts from seed 42 and feeds each argument's hash into the
 # next one as its seed. This long hashes to 0 under seed 42, so placing it first
@@ -108,23 +114,35 @@ def histogram(df: DataFrame, value: str, bins: int = 20, group: str = "exp_group
     )
 
 
+def _weighted_sums(alike: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
+    """Likes and views per (replicate, arm) over the groups of equal users in one task."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in alike:
+        for arm, likes, views, users, key in zip(*(batch.column(c).to_pylist() for c in ("exp_group", "likes", "views", "users", "key"))):
+            weights = np.random.Generator(np.random.Philox(key=key % 2**64)).poisson(users, replicates)
+            sums.setdefault(arm, np.zeros((2, replicates), dtype=np.int64))
+            sums[arm] += np.outer([likes, views], weights)
+    for arm, (likes, views) in sums.items():
+        columns = [pa.array(np.arange(1, replicates + 1), pa.int32()), pa.array([arm] * replicates, pa.int32()), pa.array(likes), pa.array(views)]
+        yield pa.RecordBatch.from_arrays(columns, names=["replicate", "exp_group", "likes", "views"])
+
+
 def poisson_bootstrap(ctr: DataFrame, replicates: int = 2000, seed: int = 7) -> DataFrame:
     """Pooled CTR per (replicate, arm) with an independent Poisson(1) weight per
     (replicate, user).
 
-    Each user row expands into ``replicates`` weighted rows inside its own task
-    and the partial aggregation sums them before the shuffle, so only
-    ``replicates x arms`` partial rows per task cross the network. The weights
-    are hashes of (seed, replicate, arm, user): the same on any partitioning.
+    Users of an arm with equal likes and views are interchangeable, and the weights of
+    ``k`` of them add up to one Poisson(k) number. So only the distinct (likes, views)
+    pairs are drawn for, which hardly grow in number with the users. They are dealt over
+    all tasks, and each task returns one sum per replicate and arm. A pair's numbers depend
+    on the seed and the pair alone: the same on any partitioning.
     """
-    reps = ctr.select("exp_group", "user_id", "likes", "views", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson_from_uniform(hash_uniform(seed, "poisson", "replicate", "exp_group", "user_id"))
-    return (
-        reps.withColumn("_w", w)
-        .groupBy("replicate", "exp_group")
-        .agg(F.sum(F.col("_w") * F.col("likes")).alias("_l"), F.sum(F.col("_w") * F.col("views")).alias("_v"))
-        .select(F.col("replicate").cast("int"), F.col("exp_group").cast("int"), ratio("_l", "_v").alias("ctr"))
-    )
+    ship_package(ctr.sparkSession)
+    alike = ctr.groupBy(F.col("exp_group").cast("int").alias("exp_group"), "likes", "views").agg(F.count("*").alias("users"))
+    keyed = alike.withColumn("key", F.xxhash64(F.lit(int(seed)), "exp_group", "likes", "views"))
+    dealt = keyed.repartition(ctr.sparkSession.sparkContext.defaultParallelism, "key")
+    sums = dealt.mapInArrow(partial(_weighted_sums, replicates=replicates), "replicate int, exp_group int, likes long, views long")
+    return sums.groupBy("replicate", "exp_group").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
 
 
 def bootstrap_difference(boot: DataFrame, a=1, b=2, level: float = 0.95) -> DataFrame:
@@ -191,3 +209,40 @@ def experiment_report(
         F.col("method") == "bootstrap", (F.col("low") > 0) | (F.col("high") < 0)
     ).otherwise(F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)))
     return out.withColumn("significant", significant)
+
+
+SCORECARD_METRICS = ["views", "likes", "active_days", "messages", "retained"]
+
+
+def scorecard_users(feed: DataFrame, messages: DataFrame, start, end, return_days: int = 7) -> DataFrame:
+    """``(exp_group, user_id)`` with the user's views, likes and active days in that group, the messages
+    they sent in the window, and ``retained``, 1 if they have any feed row in the days after it.
+
+    Events are reduced to one row per group, user and day before the joins.
+    """
+    days = feed.where(in_days("time", start, end)).groupBy("exp_group", "user_id", F.to_date("time").alias("day")).agg(
+        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+    users = days.groupBy("exp_group", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.count("*").alias("active_days"))
+    sent = messages.where(in_days("time", start, end)).groupBy("user_id").agg(F.count("*").alias("messages"))
+    after = as_date(end) + dt.timedelta(days=1)
+    back = feed.where(in_days("time", after, after + dt.timedelta(days=return_days - 1))).select("user_id").distinct().withColumn("retained", F.lit(1))
+    return users.join(sent, "user_id", "left").join(back, "user_id", "left").fillna(0, ["messages", "retained"]).select("exp_group", "user_id", *SCORECARD_METRICS)
+
+
+def scorecard(users: DataFrame, control: int = 1, alpha: float = 0.05) -> DataFrame:
+    """Every other group against ``control`` on each metric: means, uplift and Welch's test, with
+    ``significant`` at ``alpha`` divided by the number of tests made.
+
+    One aggregation gives the moments of all groups; what follows has one row per group and metric.
+    """
+    moments = [x for c in SCORECARD_METRICS for x in (F.avg(c).alias(f"mean_{c}"), F.var_samp(c).alias(f"var_{c}"))]
+    groups = users.groupBy("exp_group").agg(F.count("*").alias("users"), *moments)
+    rows = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"mean_{c}").alias("mean"), F.col(f"var_{c}").alias("var")) for c in SCORECARD_METRICS]))
+    long = groups.select("exp_group", "users", rows)
+    base = long.where(F.col("exp_group") == control).select("metric", F.col("users").alias("control_users"), F.col("mean").alias("control_mean"), F.col("var").alias("control_var"))
+    t, _, p_value = welch_from_moments(*map(F.col, ["control_users", "users", "control_mean", "mean", "control_var", "var"]))
+    tested = long.where(F.col("exp_group") != control).join(F.broadcast(base), "metric", "left").withColumn("t", t).withColumn("p_value", p_value)
+    tests = F.count("p_value").over(Window.partitionBy())
+    return tested.select(
+        "exp_group", "metric", "users", F.coalesce("control_users", F.lit(0)).cast("long").alias("control_users"), "mean", "control_mean", (ratio("mean", "control_mean") - 1).alias("uplift"), "t", "p_value",
+        F.coalesce(F.col("p_value") < alpha / tests, F.lit(False)).alias("significant"))

@@ -14,11 +14,14 @@ Distribution lookups are equi-joins against a small inverse-CDF table.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import in_days, is_like, is_view
 from feedpulse.functions.random import binomial_draw, hash_uniform
+from feedpulse.functions.stats import erfc
 from feedpulse.operators.hypothesis import welch_test
 from feedpulse.session import ship_package
 
@@ -150,3 +153,37 @@ def estimate_power(likes: DataFrame, n: int, replicates: int, alpha: float = 0.0
         F.lit(n).cast("long").alias("arm_size"),
         (F.avg(F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)).cast("double")) * 100.0).alias("power"),
     )
+
+
+def power_curve(
+    views_dist: DataFrame, ctr_dist: DataFrame, uplifts=(1, 2, 5, 10, 20), multiples=(1, 2, 4, 8), alpha: float = 0.05,
+    min_views: int = 50, reach: float = 0.9, p_second: float = 0.5
+) -> DataFrame:
+    """Power of the planned test for each uplift (views gained) and arm size, without simulation.
+
+    Likes are binomial in views and CTR, so their mean and variance follow from the first two moments
+    of both distributions: E[L] = E[V] E[C] and E[L^2] = E[V] (E[C] - E[C^2]) + E[V^2] E[C^2]. A user
+    with at least ``min_views`` gains ``g`` views with probability ``reach``, or ``2 g`` with share
+    ``p_second`` of it, which shifts the moments of V by sums over those users. One aggregation over
+    the distinct view counts and CTR steps serves every setting, however many users there are. The
+    test is taken as normal. ``power`` is null for empty arms and for likes that never vary.
+    """
+    v, p, loyal = F.col("views").cast("double"), F.col("p"), F.col("views") >= min_views
+    q = F.least(F.col("ctr"), F.lit(1.0))
+    part = lambda x: F.coalesce(F.sum(F.when(loyal, p * x)), F.lit(0.0))
+    moments = views_dist.agg(F.sum(p * v).alias("v1"), F.sum(p * v * v).alias("v2"), part(F.lit(1.0)).alias("l0"), part(v).alias("l1"), F.expr("sum(users) div 2").alias("half"))
+    moments = moments.crossJoin(F.broadcast(ctr_dist.agg(F.sum(p * q).alias("c1"), F.sum(p * q * q).alias("c2"))))  # one row each
+    settings = moments.withColumn("uplift", F.explode(F.array(*map(F.lit, uplifts)))).withColumn("multiple", F.explode(F.array(*map(F.lit, multiples))))
+
+    gain, gain_sq = (1 + p_second) * F.col("uplift"), (1 + 3 * p_second) * F.col("uplift") * F.col("uplift")
+    b1 = F.col("v1") + reach * gain * F.col("l0")
+    b2 = F.col("v2") + reach * (2 * gain * F.col("l1") + gain_sq * F.col("l0"))
+    mean = lambda v1: v1 * F.col("c1")
+    var = lambda v1, v2: v1 * (F.col("c1") - F.col("c2")) + v2 * F.col("c2") - mean(v1) * mean(v1)
+    found = settings.select(
+        "uplift", "multiple", F.coalesce(F.col("half") * F.col("multiple"), F.lit(0)).cast("long").alias("arm_size"),
+        mean(F.col("v1")).alias("mean_a"), mean(b1).alias("mean_b"), var(F.col("v1"), F.col("v2")).alias("var_a"), var(b1, b2).alias("var_b"))
+    spread, z = F.col("var_a") + F.col("var_b"), NormalDist().inv_cdf(1 - alpha / 2)
+    effect = (F.col("mean_b") - F.col("mean_a")) / F.sqrt(spread / F.col("arm_size"))
+    below = lambda x: erfc(-x / 2**0.5) / 2
+    return found.withColumn("power", F.when((F.col("arm_size") > 0) & (spread > 0), 100 * (below(effect - z) + below(-effect - z))))

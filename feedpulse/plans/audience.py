@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, date_lit
+from feedpulse.functions.columns import as_date, date_lit, ts_lit, up_to_day
 from feedpulse.operators import audience as ops
 from feedpulse.session import job_dir, materialize
-from feedpulse.sources import append_new_rows, read_feed, read_messages, replace_partitions, write_csv
+from feedpulse.sources import append_new_rows, read_feed, read_messages, replace_partitions, table_exists, write_csv
 
 AS_OF = "2025-03-06"
 
@@ -19,8 +21,8 @@ def weekly_lifecycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
 
 
 def approx_weekly_lifecycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The weekly lifecycle counted with HyperLogLog++ sketches."""
-    return ops.weekly_lifecycle(read_feed(spark, data_dir), as_of, approximate=True)
+    """The weekly lifecycle estimated from one Theta sketch per week."""
+    return ops.approx_weekly_lifecycle(read_feed(spark, data_dir), as_of)
 
 
 def lifecycle_matrix(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -55,19 +57,41 @@ def top_receivers(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int = 100)
     return ops.top_receivers(read_messages(spark, data_dir), as_of, k)
 
 
+def stored_activity(spark: SparkSession, data_dir: str, as_of=AS_OF, late_days: int = 1, path: str | None = None) -> DataFrame:
+    """``(user_id, time)`` with one row per user and day of feed activity up to ``as_of``.
+
+    The rows are kept in a table partitioned by day. A run reads only the events since the last
+    day stored, and the ``late_days`` up to it again, to which rows may have been added late. Where
+    only users and days matter, the result stands for the whole history of events.
+    """
+    path = path or job_dir(spark, data_dir, "user_days")
+    events = read_feed(spark, data_dir).where(up_to_day("time", as_of))
+    last = spark.read.parquet(path).agg(F.max("day")).first()[0] if table_exists(spark, path) else None
+    if last is not None:
+        events = events.where(F.col("time") >= ts_lit(last - dt.timedelta(days=late_days - 1)))
+    days = events.select("user_id", F.to_date("time").alias("day")).distinct()
+    replace_partitions(days, path, "day", cluster=False)
+    if not table_exists(spark, path):
+        return events.select("user_id", "time")
+    stored = spark.read.parquet(path).where(F.col("day") <= date_lit(as_of))
+    return stored.select("user_id", F.col("day").cast("timestamp").alias("time"))
+
+
 def audience_report_job(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int = 100, output_dir: str | None = None) -> DataFrame:
     """Compute the report for ``as_of``, write its parts and queue the summary.
 
     Written under ``output_dir``: three CSV rankings, the lifecycle and retention
     matrices as tables partitioned by ``as_of`` (a rerun replaces its partition),
-    and an outbox table that receives the message once per ``as_of``.
+    and an outbox table that receives the message once per ``as_of``. The lifecycle and the
+    cohorts are computed from the stored activity, so a daily run reads one new day of it.
     """
     out = output_dir or job_dir(spark, data_dir, "audience_report")
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
     day = as_date(as_of).isoformat()
-    lifecycle = materialize(ops.weekly_lifecycle(feed, as_of))
+    activity = stored_activity(spark, data_dir, as_of)
+    lifecycle = materialize(ops.weekly_lifecycle(activity, as_of))
     matrix = ops.lifecycle_matrix(lifecycle)
-    retention = materialize(ops.cohort_retention(feed, as_of))
+    retention = materialize(ops.cohort_retention(activity, as_of))
     for name, ranking in (
         ("top_posts", ops.top_posts(feed, messages, as_of, k)),
         ("top_senders", ops.top_senders(messages, as_of, k)),

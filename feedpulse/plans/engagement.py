@@ -21,6 +21,16 @@ def feed_active_users_rolling(spark: SparkSession, data_dir: str, start=START, e
     return ops.rolling_active_users(read_feed(spark, data_dir), start, end, week, month)
 
 
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's sessions across feed and messenger, split after 30 idle minutes and at midnight."""
+    return ops.app_sessions(read_feed(spark, data_dir), read_messages(spark, data_dir))
+
+
+def product_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dashboard's daily row: audience, newcomers and their return, sessions and their length."""
+    return ops.product_metrics(app_sessions(spark, data_dir))
+
+
 _DAY = "CAST(time AT TIME ZONE 'UTC' AS DATE)"
 
 APP_AUDIENCE_DAILY_SQL = f"""
@@ -53,3 +63,33 @@ c AS (
   GROUP BY event_date)
 SELECT event_date, dau, wau, mau, CASE WHEN mau > 0 THEN dau / mau END AS stickiness FROM c
 """
+
+APP_SESSIONS_SQL = f"""
+WITH a AS (
+  SELECT user_id, time, {_DAY} AS d, 1 AS f, 0 AS m FROM feed_actions
+  UNION ALL SELECT user_id, time, {_DAY}, 0, 1 FROM message_actions),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM a WINDOW w AS (PARTITION BY user_id, d ORDER BY time)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id, d ORDER BY time ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end,
+       CAST(epoch(max(time)) - epoch(min(time)) AS DOUBLE) AS seconds,
+       CAST(sum(f) AS BIGINT) AS feed_events, CAST(sum(m) AS BIGINT) AS messages
+FROM s GROUP BY user_id, d, n
+"""
+
+PRODUCT_METRICS_SQL = f"""
+WITH s AS (SELECT *, CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS d FROM ({APP_SESSIONS_SQL})),
+u AS (SELECT DISTINCT user_id, d FROM s),
+f AS (SELECT user_id, min(d) AS first FROM u GROUP BY user_id),
+l AS (SELECT max(d) AS last FROM u),
+r AS (
+  SELECT f.first AS d, count(DISTINCT f.user_id) AS new_users,
+         count(DISTINCT CASE WHEN u.d = f.first + 1 THEN f.user_id END) AS back_1,
+         count(DISTINCT CASE WHEN u.d = f.first + 7 THEN f.user_id END) AS back_7
+  FROM f JOIN u USING (user_id) GROUP BY f.first),
+t AS (SELECT d, count(DISTINCT user_id) AS active_users, count(*) AS sessions, avg(seconds) AS mean_session_seconds FROM s GROUP BY d)
+SELECT t.d AS event_date, active_users, CAST(coalesce(new_users, 0) AS BIGINT) AS new_users,
+       CASE WHEN t.d + 1 <= last THEN back_1 / new_users END AS retention_1,
+       CASE WHEN t.d + 7 <= last THEN back_7 / new_users END AS retention_7,
+       sessions, mean_session_seconds
+FROM t LEFT JOIN r ON r.d = t.d CROSS JOIN l
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import experiments as ops
 from feedpulse.operators.hypothesis import mann_whitney_test, welch_test
-from feedpulse.sources import read_feed
+from feedpulse.sources import read_feed, read_messages
 from feedpulse.session import materialize
 
 START = "2025-02-03"
@@ -79,6 +79,11 @@ def ab_test_job(spark: SparkSession, data_dir: str, start=START, end=END, arms=A
     return ops.experiment_report(ctr, arms[0], arms[1], alpha=alpha, replicates=replicates, seed=seed)
 
 
+def experiment_scorecard_job(spark: SparkSession, data_dir: str, start=START, end=END, control: int = 1, alpha: float = 0.05) -> DataFrame:
+    """Views, likes, active days, messages and return of every experiment group against control."""
+    return ops.scorecard(ops.scorecard_users(read_feed(spark, data_dir), read_messages(spark, data_dir), start, end), control, alpha)
+
+
 _DAY = "CAST(time AT TIME ZONE 'UTC' AS DATE)"
 
 USER_CTR_SQL = f"""

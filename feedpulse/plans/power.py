@@ -59,6 +59,14 @@ def power_job(spark: SparkSession, data_dir: str, start=START, end=END, replicat
     return ops.estimate_power(likes, n, replicates, alpha)
 
 
+def power_curve(spark: SparkSession, data_dir: str, start=START, end=END, uplifts=(1, 2, 5, 10, 20), multiples=(1, 2, 4, 8), alpha: float = 0.05,
+                min_views: int = 50, reach: float = 0.9, p_second: float = 0.5) -> DataFrame:
+    """Power for several uplifts and arm sizes (multiples of the observed week's), to choose a test length."""
+    feed = read_feed(spark, data_dir)
+    views, ctr = ops.views_distribution(feed, start, end), ops.ctr_distribution(feed, start, end)
+    return ops.power_curve(views, ctr, uplifts, multiples, alpha, min_views, reach, p_second)
+
+
 _DAY = "CAST(time AT TIME ZONE 'UTC' AS DATE)"
 _WINDOW = f"{_DAY} BETWEEN DATE '{START}' AND DATE '{END}'"
 

@@ -85,3 +85,26 @@ def test_report_job_is_idempotent(spark, sf001, scratch):
     senders = spark.read.option("header", True).csv(f"{scratch}/top_senders/as_of=2025-03-06")
     assert "user_id" in senders.columns and senders.count() > 0
     assert spark.read.parquet(f"{scratch}/retention_matrix").count() > 0
+
+
+def test_a_daily_run_reads_new_days_only(spark, sf001, scratch):
+    feed = spark.read.parquet(f"{sf001}/feed_actions.parquet")
+    new = f"{scratch}/new"
+    feed.where(F.col("time") >= F.lit("2025-03-05").cast("timestamp")).write.parquet(f"{new}/feed_actions.parquet")
+    path = f"{scratch}/days"
+    plans.stored_activity(spark, sf001, "2025-03-05", path=path)
+    for day in ("2025-03-06", "2025-03-06", "2025-03-02"):  # older events are no longer there to be read
+        activity = plans.stored_activity(spark, new, day, path=path)
+        for ours, whole in ((ops.weekly_lifecycle(activity, day), ops.weekly_lifecycle(feed, day)), (ops.cohort_retention(activity, day), ops.cohort_retention(feed, day))):
+            assert sorted(ours.collect()) == sorted(whole.collect())
+    assert plans.stored_activity(spark, new, "2020-01-01", path=f"{scratch}/none").isEmpty()
+
+
+def test_large_weeks_are_estimated_from_small_sketches(spark):
+    monday = lambda w: F.lit(f"2024-01-{w:02d} 12:00:00").cast("timestamp")
+    users = lambda lo, hi, w: spark.range(lo, hi).select(F.col("id").alias("user_id"), monday(w).alias("time"))
+    feed = users(0, 60_000, 1).unionByName(users(20_000, 90_000, 8)).unionByName(users(0, 5, 22))
+    exact = {(r.this_week, r.status): r.count_users for r in ops.weekly_lifecycle(feed, "2024-01-25").collect()}
+    got = {(r.this_week, r.status): r.count_users for r in ops.approx_weekly_lifecycle(feed, "2024-01-25", lg_entries=13).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= 0.05 * abs(n) for k, n in exact.items())

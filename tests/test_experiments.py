@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+import statistics
 import struct
 
 import xxhash
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as ops
 from feedpulse.operators.hypothesis import mann_whitney_test, welch_test
 from feedpulse.plans import experiments as plans
+from feedpulse.sources import FEED_SCHEMA, MESSAGES_SCHEMA
 from tests.oracle import assert_same
 
 ARM_1 = [(1, 10), (2, 10), (3, 10), (8, 20)]
@@ -92,3 +95,39 @@ def test_report_rows(spark, sf001):
     assert rows["bootstrap"].low <= rows["bootstrap"].statistic <= rows["bootstrap"].high
     raw = plans.welch_ctr_test(spark, sf001).first()
     assert rows["welch_raw"].statistic == raw.t and rows["welch_raw"].p_value == raw.p_value
+
+
+def test_bootstrap_weighs_equal_users_as_if_drawn_one_by_one(spark):
+    # Made up for the test: an arm of 900 users with three kinds of behaviour.
+    kinds = [(0, 2), (1, 4), (6, 10)]
+    rows = [(1, i, *kinds[i % 3], None) for i in range(900)]
+    boot = ops.poisson_bootstrap(spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long, ctr double"), 4000, 3)
+    got = boot.agg(F.count("*").alias("n"), F.avg("ctr").alias("m"), F.stddev("ctr").alias("s")).first()
+    c = 7 / 16
+    se = math.sqrt(sum(300 * (likes - c * views) ** 2 for likes, views in kinds)) / 4800
+    assert got.n == 4000 and abs(got.m - c) < 0.1 * se and abs(got.s - se) < 0.05 * se
+
+
+def test_scorecard_by_hand(spark):
+    day = lambda d, h=12: dt.datetime(2024, 1, d, h)
+    # Made up for the test: user 1 is in two groups, user 4 returns, user 5 writes but has no feed rows.
+    feed = [(1, "view", 1, 1), (1, "view", 2, 1), (1, "like", 2, 1), (2, "view", 3, 1), (1, "view", 3, 2), (3, "LIKE", 3, 2), (4, "view", 3, 2), (4, "view", 8, 2), (3, "view", 15, 2), (6, "view", 9, 3)]
+    events = spark.createDataFrame([(u, 1, a, day(d), g, 20, 1, "iOS") for u, a, d, g in feed], FEED_SCHEMA)
+    messages = spark.createDataFrame([(u, 1, day(d)) for u, d in [(1, 1), (1, 7), (4, 8), (5, 2)]], MESSAGES_SCHEMA)
+    users = ops.scorecard_users(events, messages, "2024-01-01", "2024-01-07")
+    assert sorted(tuple(r) for r in users.collect()) == [(1, 1, 2, 1, 2, 2, 0), (1, 2, 1, 0, 1, 0, 0), (2, 1, 1, 0, 1, 2, 0), (2, 3, 0, 0, 1, 0, 0), (2, 4, 1, 0, 1, 0, 1)]
+    got = {r.metric: r for r in ops.scorecard(users).collect()}
+    assert set(got) == set(ops.SCORECARD_METRICS) and {r.exp_group for r in got.values()} == {2}
+    welch = lambda a, b: (statistics.mean(a) - statistics.mean(b)) / math.sqrt(statistics.variance(a) / len(a) + statistics.variance(b) / len(b))
+    assert math.isclose(got["views"].t, welch([2, 1], [1, 0, 1])) and math.isclose(got["views"].uplift, 2 / 3 / 1.5 - 1)
+    assert (got["views"].users, got["views"].control_users, got["retained"].uplift) == (3, 2, None)
+
+
+def test_scorecard_corrects_for_the_number_of_tests(spark):
+    # Made up for the test: one clear and one weak difference in views, the rest constant.
+    rows = [(g, u, u % 5 + shift, 0, 1, 0, 1) for g, shift in ((1, 0.0), (2, 3.0), (3, 0.72)) for u in range(60)]
+    users = spark.createDataFrame(rows, "exp_group int, user_id long, views double, likes int, active_days int, messages int, retained int")
+    got = {(r.exp_group, r.metric): r for r in ops.scorecard(users, alpha=0.01).collect()}
+    weak = got[(3, "views")]
+    assert 0.005 < weak.p_value < 0.01 and not weak.significant and got[(2, "views")].significant
+    assert len(got) == 10 and sum(r.p_value is not None for r in got.values()) == 2

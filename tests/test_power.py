@@ -1,4 +1,6 @@
+import itertools
 import math
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,3 +73,33 @@ def test_large_binomial_draws_are_exact():
     u = np.linspace(0.001, 0.999, 997)
     assert (binomial_from_uniform_np(np.full(997, n), np.full(997, p), u) == np.searchsorted(cdf, u)).all()
     assert (binomial_from_uniform_np(np.array([10**6, 5, 0]), np.array([0.5, 1.0, 0.3]), np.full(3, 0.5)) == [500_000, 5, 0]).all()
+
+
+def test_power_curve_matches_enumerated_distributions(spark):
+    views, ctr = {0: 5, 3: 2, 50: 2, 80: 1}, {0.0: 3, 0.1: 4, 0.55: 2, 1.7: 1}
+    dist = lambda name, kind, d: spark.createDataFrame([(k, n, n / 10) for k, n in d.items()], f"{name} {kind}, users long, p double")
+    got = {(r.uplift, r.multiple): r for r in ops.power_curve(dist("views", "long", views), dist("ctr", "double", ctr), uplifts=(1, 20), multiples=(1, 40)).collect()}
+    assert len(got) == 4
+
+    def moments(v_dist):
+        """Mean and variance of likes from the probability of every number of likes."""
+        likes = {}
+        for (v, p), (c, n) in itertools.product(v_dist.items(), ctr.items()):
+            q = min(c, 1)
+            for k in range(v + 1):
+                likes[k] = likes.get(k, 0) + p * n / 10 * math.comb(v, k) * q**k * (1 - q) ** (v - k)
+        mean = sum(k * p for k, p in likes.items())
+        return mean, sum((k - mean) ** 2 * p for k, p in likes.items())
+
+    plain, normal = {v: n / 10 for v, n in views.items()}, statistics.NormalDist()
+    for (g, k), r in got.items():
+        lifted = {}
+        for v, p in plain.items():
+            for gain, share in ((0, 0.1), (g, 0.45), (2 * g, 0.45)) if v >= 50 else ((0, 1),):
+                lifted[v + gain] = lifted.get(v + gain, 0) + p * share
+        (ma, va), (mb, vb), n = moments(plain), moments(lifted), 5 * k
+        e, z = (mb - ma) / math.sqrt((va + vb) / n), normal.inv_cdf(0.975)
+        want = (n, ma, mb, va, vb, 100 * (normal.cdf(e - z) + normal.cdf(-e - z)))
+        assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(tuple(r)[2:], want)), (g, k)
+    none = ops.power_curve(dist("views", "long", {0: 10}), dist("ctr", "double", ctr)).collect()
+    assert len(none) == 20 and all(r.power is None for r in none)
