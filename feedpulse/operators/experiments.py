@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, in_days, is_like, is_view, ratio
+from feedpulse.functions.columns import as_date, gender_label, in_days, is_like, is_view, ratio
 from feedpulse.operators.hypothesis import mann_whitney_test, welch_from_moments, welch_test
-from feedpulse.session import ship_package
+from feedpulse.session import materialize, ship_package
 
 # Spark's xxhash64 starts from seed 42 and feeds each argument's hash into the
 # next one as its seed. This long hashes to 0 under seed 42, so placing it first
@@ -28,12 +28,12 @@ XXHASH_SEED_ZERO_PREFIX = -365884300664092260
 _TWO_64 = 2**64
 
 
-def user_ctr(feed: DataFrame, start, end, arms=(1, 2)) -> DataFrame:
+def user_ctr(feed: DataFrame, start, end, arms=(1, 2), by: tuple[str, ...] = ()) -> DataFrame:
     """``(exp_group, user_id, likes, views, ctr)`` over the window; ``ctr`` is NULL
     without views and may exceed 1."""
     return (
         feed.where(in_days("time", start, end) & F.col("exp_group").isin(*arms))
-        .groupBy("exp_group", "user_id")
+        .groupBy(*by, "exp_group", "user_id")
         .agg(F.count_if(is_like()).cast("long").alias("likes"), F.count_if(is_view()).cast("long").alias("views"))
         .withColumn("ctr", ratio("likes", "views"))
     )
@@ -45,20 +45,21 @@ def group_sizes(ctr: DataFrame) -> DataFrame:
     )
 
 
-def pooled_ctr(ctr: DataFrame) -> DataFrame:
+def pooled_ctr(ctr: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Total likes over total views per arm."""
     return (
-        ctr.groupBy("exp_group")
+        ctr.groupBy(*by, "exp_group")
         .agg(F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views"))
         .withColumn("ctr", ratio("likes", "views"))
     )
 
 
-def smoothed_ctr(ctr: DataFrame, alpha: float = 5.0) -> DataFrame:
+def smoothed_ctr(ctr: DataFrame, alpha: float = 5.0, by: tuple[str, ...] = ()) -> DataFrame:
     """``(likes + alpha * g) / (views + alpha)`` with ``g`` the pooled CTR of the
     user's own arm; the per-arm table holds one row per arm."""
-    g = pooled_ctr(ctr).select("exp_group", F.col("ctr").alias("_g"))
-    return ctr.join(F.broadcast(g), "exp_group").select(
+    g = pooled_ctr(ctr, by).select(*by, "exp_group", F.col("ctr").alias("_g"))
+    return ctr.join(g if by else F.broadcast(g), [*by, "exp_group"]).select(
+        *by,
         "exp_group",
         "user_id",
         "likes",
@@ -74,10 +75,10 @@ def user_bucket(user_id: str = "user_id", buckets: int = 50):
     return F.pmod(F.pmod(h, F.lit(buckets)) + F.when(h < 0, F.lit(wrap)).otherwise(F.lit(0)), F.lit(buckets)).cast("int")
 
 
-def bucket_ctr(ctr: DataFrame, buckets: int = 50) -> DataFrame:
+def bucket_ctr(ctr: DataFrame, buckets: int = 50, by: tuple[str, ...] = ()) -> DataFrame:
     """Pooled CTR per arm and user-hash bucket."""
     return (
-        ctr.groupBy("exp_group", user_bucket("user_id", buckets).alias("bucket"))
+        ctr.groupBy(*by, "exp_group", user_bucket("user_id", buckets).alias("bucket"))
         .agg(
             F.count("*").alias("users"),
             F.sum("likes").cast("long").alias("likes"),
@@ -114,20 +115,22 @@ def histogram(df: DataFrame, value: str, bins: int = 20, group: str = "exp_group
     )
 
 
-def _weighted_sums(alike: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
+def _weighted_sums(alike: Iterator[pa.RecordBatch], replicates: int, by: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Likes and views per (replicate, arm) over the groups of equal users in one task."""
-    sums: dict[int, np.ndarray] = {}
+    sums: dict[tuple, np.ndarray] = {}
+    keys = [*by, "exp_group"]
     for batch in alike:
-        for arm, likes, views, users, key in zip(*(batch.column(c).to_pylist() for c in ("exp_group", "likes", "views", "users", "key"))):
-            weights = np.random.Generator(np.random.Philox(key=key % 2**64)).poisson(users, replicates)
-            sums.setdefault(arm, np.zeros((2, replicates), dtype=np.int64))
-            sums[arm] += np.outer([likes, views], weights)
+        for *arm, likes, views, users, seed in zip(*(batch.column(c).to_pylist() for c in (*keys, "likes", "views", "users", "seed"))):
+            weights = np.random.Generator(np.random.Philox(key=seed % 2**64)).poisson(users, replicates)
+            sums.setdefault(tuple(arm), np.zeros((2, replicates), dtype=np.int64))
+            sums[tuple(arm)] += np.outer([likes, views], weights)
     for arm, (likes, views) in sums.items():
-        columns = [pa.array(np.arange(1, replicates + 1), pa.int32()), pa.array([arm] * replicates, pa.int32()), pa.array(likes), pa.array(views)]
-        yield pa.RecordBatch.from_arrays(columns, names=["replicate", "exp_group", "likes", "views"])
+        types = [pa.string()] * len(by) + [pa.int32()]
+        columns = [pa.array([k] * replicates, t) for k, t in zip(arm, types)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(1, replicates + 1), pa.int32()), pa.array(likes), pa.array(views)], names=[*keys, "replicate", "likes", "views"])
 
 
-def poisson_bootstrap(ctr: DataFrame, replicates: int = 2000, seed: int = 7) -> DataFrame:
+def poisson_bootstrap(ctr: DataFrame, replicates: int = 2000, seed: int = 7, by: tuple[str, ...] = ()) -> DataFrame:
     """Pooled CTR per (replicate, arm) with an independent Poisson(1) weight per
     (replicate, user).
 
@@ -135,25 +138,26 @@ def poisson_bootstrap(ctr: DataFrame, replicates: int = 2000, seed: int = 7) ->
     ``k`` of them add up to one Poisson(k) number. So only the distinct (likes, views)
     pairs are drawn for, which hardly grow in number with the users. They are dealt over
     all tasks, and each task returns one sum per replicate and arm. A pair's numbers depend
-    on the seed and the pair alone: the same on any partitioning.
+    on the seed and the pair alone: the same on any partitioning. ``by`` are text columns.
     """
     ship_package(ctr.sparkSession)
-    alike = ctr.groupBy(F.col("exp_group").cast("int").alias("exp_group"), "likes", "views").agg(F.count("*").alias("users"))
-    keyed = alike.withColumn("key", F.xxhash64(F.lit(int(seed)), "exp_group", "likes", "views"))
-    dealt = keyed.repartition(ctr.sparkSession.sparkContext.defaultParallelism, "key")
-    sums = dealt.mapInArrow(partial(_weighted_sums, replicates=replicates), "replicate int, exp_group int, likes long, views long")
-    return sums.groupBy("replicate", "exp_group").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
+    alike = ctr.groupBy(*by, F.col("exp_group").cast("int").alias("exp_group"), "likes", "views").agg(F.count("*").alias("users"))
+    keyed = alike.withColumn("seed", F.xxhash64(F.lit(int(seed)), *by, "exp_group", "likes", "views"))
+    dealt = keyed.repartition(ctr.sparkSession.sparkContext.defaultParallelism, "seed")
+    schema = "".join(f"{c} string, " for c in by) + "exp_group int, replicate int, likes long, views long"
+    sums = dealt.mapInArrow(partial(_weighted_sums, replicates=replicates, by=by), schema)
+    return sums.groupBy(*by, "replicate", "exp_group").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
 
 
-def bootstrap_difference(boot: DataFrame, a=1, b=2, level: float = 0.95) -> DataFrame:
+def bootstrap_difference(boot: DataFrame, a=1, b=2, level: float = 0.95, by: tuple[str, ...] = ()) -> DataFrame:
     """Control minus treatment CTR per replicate, its central interval and range."""
-    per_rep = boot.groupBy("replicate").agg(
+    per_rep = boot.groupBy(*by, "replicate").agg(
         F.max(F.when(F.col("exp_group") == a, F.col("ctr"))).alias("_a"),
         F.max(F.when(F.col("exp_group") == b, F.col("ctr"))).alias("_b"),
     ).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
     tail = (1.0 - level) / 2.0
     diff = F.col("_a") - F.col("_b")
-    q = per_rep.agg(
+    q = per_rep.groupBy(*by).agg(
         F.count("*").alias("replicates"),
         F.avg(diff).alias("mean_diff"),
         F.percentile(diff, [tail, 1.0 - tail]).alias("_q"),
@@ -161,6 +165,7 @@ def bootstrap_difference(boot: DataFrame, a=1, b=2, level: float = 0.95) -> Data
         F.max(diff).alias("max_diff"),
     )
     return q.select(
+        *by,
         "replicates",
         "mean_diff",
         F.col("_q")[0].alias("low"),
@@ -172,15 +177,18 @@ def bootstrap_difference(boot: DataFrame, a=1, b=2, level: float = 0.95) -> Data
 
 
 def experiment_report(
-    ctr: DataFrame, a=1, b=2, alpha: float = 0.05, smoothing: float = 5.0, buckets: int = 50, replicates: int = 2000, seed: int = 7
+    ctr: DataFrame, a=1, b=2, alpha: float = 0.05, smoothing: float = 5.0, buckets: int = 50, replicates: int = 2000, seed: int = 7,
+    by: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per method: Welch and Mann-Whitney on raw, smoothed and bucket CTR,
-    and the bootstrap interval; p-values are raw (no multiple-testing correction)."""
-    smooth = smoothed_ctr(ctr, smoothing)
-    bucketed = bucket_ctr(ctr, buckets)
+    and the bootstrap interval; p-values are raw (no multiple-testing correction).
+    With ``by`` (text columns without nulls) every such segment is tested on its own."""
+    smooth = smoothed_ctr(ctr, smoothing, by)
+    bucketed = bucket_ctr(ctr, buckets, by)
 
     def from_test(name: str, test: DataFrame, stat: str) -> DataFrame:
         return test.select(
+            *by,
             F.lit(name).alias("method"),
             F.col(stat).cast("double").alias("statistic"),
             F.col("p_value"),
@@ -189,12 +197,13 @@ def experiment_report(
         )
 
     rows = [
-        from_test("welch_raw", welch_test(ctr, "ctr", "exp_group", a, b), "t"),
-        from_test("mann_whitney_raw", mann_whitney_test(ctr, "ctr", "exp_group", a, b), "u"),
-        from_test("welch_smoothed", welch_test(smooth, "smoothed_ctr", "exp_group", a, b), "t"),
-        from_test("welch_bucket", welch_test(bucketed, "bucket_ctr", "exp_group", a, b), "t"),
-        from_test("mann_whitney_bucket", mann_whitney_test(bucketed, "bucket_ctr", "exp_group", a, b), "u"),
-        bootstrap_difference(poisson_bootstrap(ctr, replicates, seed), a, b).select(
+        from_test("welch_raw", welch_test(ctr, "ctr", "exp_group", a, b, by), "t"),
+        from_test("mann_whitney_raw", mann_whitney_test(ctr, "ctr", "exp_group", a, b, by), "u"),
+        from_test("welch_smoothed", welch_test(smooth, "smoothed_ctr", "exp_group", a, b, by), "t"),
+        from_test("welch_bucket", welch_test(bucketed, "bucket_ctr", "exp_group", a, b, by), "t"),
+        from_test("mann_whitney_bucket", mann_whitney_test(bucketed, "bucket_ctr", "exp_group", a, b, by), "u"),
+        bootstrap_difference(poisson_bootstrap(ctr, replicates, seed, by), a, b, by=by).select(
+            *by,
             F.lit("bootstrap").alias("method"),
             F.col("mean_diff").alias("statistic"),
             F.lit(None).cast("double").alias("p_value"),
@@ -211,6 +220,31 @@ def experiment_report(
     return out.withColumn("significant", significant)
 
 
+METHODS = ["welch_raw", "mann_whitney_raw", "welch_smoothed", "welch_bucket", "mann_whitney_bucket", "bootstrap"]
+
+
+def experiment_segments(feed: DataFrame, start, end, a=1, b=2, **options) -> DataFrame:
+    """:func:`experiment_report` for every OS (as stored, null included) and gender at once.
+
+    One row per segment and method, with the number of users per arm. The bootstrap's mean difference
+    stands in ``mean_diff``; where an arm has no values, statistic and significant are null. All segments
+    go through the same aggregations, so their number adds rows but no jobs.
+    """
+    # A null OS leaves its field out of the text, so segments join like any other key.
+    labelled = feed.withColumn("segment", F.to_json(F.struct("os", gender_label().alias("gender"))))
+    ctr = materialize(user_ctr(labelled, start, end, (a, b), by=("segment",)))
+    users = lambda arm: F.count_if(F.col("exp_group") == arm)
+    sizes = ctr.groupBy("segment").agg(users(a).alias("users_a"), users(b).alias("users_b"), *[F.count_if((F.col("exp_group") == arm) & F.col("ctr").isNotNull()).alias(n) for arm, n in ((a, "n_a"), (b, "n_b"))])
+    rows = sizes.withColumn("method", F.explode(F.array(*map(F.lit, METHODS))))
+    found = rows.join(experiment_report(ctr, a, b, by=("segment",), **options), ["segment", "method"], "left")
+    boot, both = F.col("method") == "bootstrap", (F.col("n_a") > 0) & (F.col("n_b") > 0)
+    known = F.when(boot, F.col("low").isNotNull()).otherwise(F.col("p_value").isNotNull())
+    segment = F.from_json("segment", "os string, gender string")
+    return found.select(
+        segment["os"].alias("os"), segment["gender"].alias("gender"), "method", "users_a", "users_b", F.when(~boot & both, F.col("statistic")).alias("statistic"), "p_value",
+        F.when(boot, F.col("statistic")).alias("mean_diff"), "low", "high", F.when(known, F.col("significant")).alias("significant"))
+
+
 SCORECARD_METRICS = ["views", "likes", "active_days", "messages", "retained"]
 
 

@@ -79,6 +79,11 @@ def ab_test_job(spark: SparkSession, data_dir: str, start=START, end=END, arms=A
     return ops.experiment_report(ctr, arms[0], arms[1], alpha=alpha, replicates=replicates, seed=seed)
 
 
+def experiment_segments(spark: SparkSession, data_dir: str, start=START, end=END, arms=ARMS, alpha: float = 0.05, replicates: int = 2000, seed: int = SEED) -> DataFrame:
+    """The A/B report repeated for every OS and gender."""
+    return ops.experiment_segments(read_feed(spark, data_dir), start, end, arms[0], arms[1], alpha=alpha, replicates=replicates, seed=seed)
+
+
 def experiment_scorecard_job(spark: SparkSession, data_dir: str, start=START, end=END, control: int = 1, alpha: float = 0.05) -> DataFrame:
     """Views, likes, active days, messages and return of every experiment group against control."""
     return ops.scorecard(ops.scorecard_users(read_feed(spark, data_dir), read_messages(spark, data_dir), start, end), control, alpha)

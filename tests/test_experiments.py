@@ -131,3 +131,24 @@ def test_scorecard_corrects_for_the_number_of_tests(spark):
     weak = got[(3, "views")]
     assert 0.005 < weak.p_value < 0.01 and not weak.significant and got[(2, "views")].significant
     assert len(got) == 10 and sum(r.p_value is not None for r in got.values()) == 2
+
+
+def test_every_segment_is_tested_like_an_experiment_of_its_own(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/feed_actions.parquet")
+    feed = feed.withColumn("os", F.when(F.col("user_id") % 3 > 0, F.col("os")))  # a third of the users have no OS here
+    rows = {(r.os, r.gender, r.method): r for r in ops.experiment_segments(feed, plans.START, plans.END, replicates=200).collect()}
+    segments = {k[:2] for k in rows}
+    assert len(rows) == 6 * len(segments) and any(os is None for os, _ in segments) and len(segments) > 4
+    for os, gender in [("iOS", "female"), ("Android", "male"), next(k for k in segments if k[0] is None)]:
+        own = feed.where(F.col("os").eqNullSafe(F.lit(os)) & (F.coalesce(F.col("gender") == 1, F.lit(False)) == (gender == "female")))
+        ctr = ops.user_ctr(own, plans.START, plans.END)
+        sizes = {r.exp_group: r.users for r in ops.group_sizes(ctr).collect()}
+        for r in ops.experiment_report(ctr, replicates=200).collect():
+            got = rows[os, gender, r.method]
+            assert (got.users_a, got.users_b) == (sizes.get(1, 0), sizes.get(2, 0))
+            if r.method == "bootstrap":
+                assert got.statistic is None and (r.statistic is None or min(sizes.values()) < 20 or abs(got.mean_diff - r.statistic) < 0.02)
+            elif r.p_value is not None:
+                assert math.isclose(got.p_value, r.p_value) and math.isclose(got.statistic, r.statistic) and got.significant == r.significant
+            else:
+                assert got.p_value is None and got.significant is None
