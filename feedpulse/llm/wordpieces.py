@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 _PLAIN = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
 _CHUNK = re.compile(_PLAIN + r"(?![^ \n!-&(-/:-@\[-`{-~])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _IS_PLAIN = re.compile(_PLAIN).fullmatch
-_MAX_WORDS = 400_000
+_MAX_WORDS = 1_000_000
 _MAX_CACHED_LENGTH = 64
 #: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on, in order.
 _HIDDEN = [*range(33), *range(127, 161), 173]
@@ -33,8 +33,9 @@ class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit bytes.
 
     Words are encoded once and remembered, which is several times faster than encoding running text.
-    The memory is emptied when it holds ``_MAX_WORDS`` words, so it doesn't grow with the corpus.
-    Strings of special tokens inside a text are ordinary text.
+    When the memory holds ``_MAX_WORDS`` words, only those in use just then stay, so it doesn't grow
+    with the corpus. A text that spells out a special token is encoded as a whole, which gives that
+    token's id, as the tokenizer does by itself.
     """
 
     def __init__(self, path: str):
@@ -42,6 +43,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes] = {}
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._lowers = self._tokenizer.encode("A").ids == self._tokenizer.encode("a").ids
         self._drops_blanks = self._tokenizer.encode(" a").ids == self._tokenizer.encode("a").ids
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
@@ -65,16 +67,22 @@ class WordEncoder:
         data = ids.tobytes()
         self._words.update(zip(others, (data[a:b] for a, b in zip(edges, edges[1:]))))
 
+    def _encode_whole(self, text: str) -> bytes:
+        self._tokenizer.encode_special_tokens = False
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        split = [_CHUNK.findall(text or "") for text in texts]
+        whole = {i: self._encode_whole(text) for i, text in enumerate(texts) if text and any(mark in text for mark in self._special)}
+        split = [_CHUNK.findall(text or "") if i not in whole else [] for i, text in enumerate(texts)]
         chunks = set().union(*split)
         new = list(chunks.difference(self._words))
         if len(self._words) + len(new) > _MAX_WORDS:
-            self._words.clear()
-            new = list(chunks)
+            self._words = {chunk: self._words[chunk] for chunk in chunks if chunk in self._words}
         self._learn(new)
-        out = [b"".join(map(self._words.__getitem__, own)) for own in split]
+        out = [whole.get(i) or b"".join(map(self._words.__getitem__, own)) for i, own in enumerate(split)]
         for chunk in new:
             if len(chunk) > _MAX_CACHED_LENGTH:
                 del self._words[chunk]

@@ -17,7 +17,6 @@ TEXTS = [
 
 def ids(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
