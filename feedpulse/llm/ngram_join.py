@@ -2,7 +2,7 @@
 
 Two documents that are similar enough share an n-gram among the rarest few of each. So every document is
 filed under its rarest n-grams only, and documents filed together are candidates. Lengths, positions and
-a 512-bit digest of each set rule out most of them; the rest is compared in full, once per pair.
+a 256-bit digest of each set rule out most of them; the rest is compared in full, once per pair.
 
 Documents with equal sets count as one. In a group of many near copies most pairs say nothing new, so
 first only a tree of likely links is verified for each n-gram. Then all remaining pairs between documents
@@ -25,7 +25,7 @@ from feedpulse.llm.wordhash import hash_words, scramble, window_hashes
 from feedpulse.session import ship_package
 
 COUNTER_BITS = 21
-DIGEST_WORDS = 8
+DIGEST_WORDS = 4
 MAX_REMEMBERED = 1_000_000
 
 
@@ -43,8 +43,8 @@ def ngram_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
 
 
 def _digest(grams: np.ndarray) -> bytes:
-    """Parity of the number of n-grams in each of 512 classes: two sets differ in as many n-grams as digests in bits, at least."""
-    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) & 511, minlength=512) & 1
+    """Parity of the number of n-grams in each of 256 classes: two sets differ in as many n-grams as digests in bits, at least."""
+    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) & 255, minlength=256) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -186,15 +186,29 @@ def _candidates(filed: DataFrame, percent: int, everything: bool) -> DataFrame:
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
-def _narrow(grams: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash: enough to tell the n-grams of two documents apart, and less to shuffle."""
-    return grams.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+def _low_bytes(n: int) -> int:
+    return 3 if n >= 1 << 14 else 4
 
 
-def _widen(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(np.uint64).ravel()
+def _pack(grams: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes, which are enough to tell the n-grams of two documents apart.
+
+    Their low bytes stand as they are. The bits above these are written as one row of bits, in which hash
+    ``i`` with the upper part ``h`` sets bit ``h + i``: one or two bits a hash.
+    """
+    values, n, low = grams >> np.uint64(24), len(grams), _low_bytes(len(grams))
+    bits = np.zeros(n + (1 << 40 - 8 * low), np.uint8)
+    bits[(values >> np.uint64(8 * low)).astype(np.int64) + np.arange(n)] = 1
+    return n.to_bytes(4, "little") + np.packbits(bits).tobytes() + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    low = _low_bytes(n)
+    out, end = np.zeros((n, 8), np.uint8), len(data) - low * n
+    out[:, :low] = np.frombuffer(data, np.uint8, offset=end).reshape(-1, low)
+    upper = np.flatnonzero(np.unpackbits(np.frombuffer(data[4:end], np.uint8))) - np.arange(n)
+    return out.view("<u8").ravel() | upper.astype(np.uint64) << np.uint64(8 * low)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, width: int, percent: int) -> DataFrame:
@@ -204,13 +218,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, width: in
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_narrow(s) for s in ngram_sets(batch.column(1).to_pylist(), width)], pa.binary())], ["key", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_pack(s) for s in ngram_sets(batch.column(1).to_pylist(), width)], pa.binary())], ["key", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                both = np.sort(_widen(x.as_py() + y.as_py()))
+                both = np.sort(np.r_[_unpack(x.as_py()), _unpack(y.as_py())])
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])

@@ -178,3 +178,9 @@ def test_half_bytes_after_a_context_are_a_distribution():
     assert np.exp2(-ends).sum() < 1 and np.allclose(model.code_lengths(texts), ends)
     long = "the cat and the hat " * 60_000
     assert np.isfinite(model.code_lengths([long, None, ""])).all()
+
+
+@pytest.mark.parametrize("n", [0, 1, 300, 20_000])
+def test_packed_ngram_sets_read_back(n):
+    grams = np.unique(np.random.default_rng(n).integers(0, 2**64, n, np.uint64))
+    assert (ngram_join._unpack(ngram_join._pack(grams)) == grams >> np.uint64(24)).all()
