@@ -2,7 +2,7 @@
 
 Two documents that are similar enough share an n-gram among the rarest few of each. So every document is
 filed under its rarest n-grams only, and documents filed together are candidates. Lengths, positions and
-a 256-bit digest of each set rule out most of them; the rest is compared in full, once per pair.
+a 512-bit digest of each set rule out most of them; the rest is compared in full, once per pair.
 
 Documents with equal sets count as one. In a group of many near copies most pairs say nothing new, so
 first only a tree of likely links is verified for each n-gram. Then all remaining pairs between documents
@@ -24,8 +24,8 @@ from feedpulse.llm.frames import read_documents, small_side, stored, text_slices
 from feedpulse.llm.wordhash import hash_words, scramble, window_hashes
 from feedpulse.session import ship_package
 
-COUNTER_BITS = 21
-DIGEST_WORDS = 4
+COUNTER_BITS = 24
+DIGEST_WORDS = 8
 MAX_REMEMBERED = 1_000_000
 
 
@@ -43,8 +43,8 @@ def ngram_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
 
 
 def _digest(grams: np.ndarray) -> bytes:
-    """Parity of the number of n-grams in each of 256 classes: two sets differ in as many n-grams as digests in bits, at least."""
-    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) & 255, minlength=256) & 1
+    """Parity of the number of n-grams in each of 512 classes: two sets differ in as many n-grams as digests in bits, at least."""
+    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) & 511, minlength=512) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -73,13 +73,22 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts in steps of a quarter of a doubling, one byte each."""
+    return np.minimum(4 * np.log2(np.maximum(counts, 1)), 127).astype(np.int8)
+
+
+def _prefixes(docs: DataFrame, width: int, percent: int, steps: np.ndarray) -> DataFrame:
     """``(gram, key, place)``: each set under its rarest n-grams, as many as a link can't all miss.
 
+    ``steps`` has the :func:`_rarity` of every counter. N-grams that share one look as frequent as all of
+    them together, so a corpus of many times ``1 << COUNTER_BITS`` n-grams files more sets together than
+    need be. Any order gives the same links.
+
     Rows are partitioned by n-gram. Copies within a task are filed once, so that large groups of them
     don't crowd a partition.
     """
-    levels = docs.sparkSession.sparkContext.broadcast((4 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
+    levels = docs.sparkSession.sparkContext.broadcast(steps)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filed: set[int] = set()
@@ -272,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     described = stored(_facts(docs, width), "ngram-facts")
     facts = described.where("n IS NOT NULL").select("doc_id", "n", "key", "digest")
     keys = facts.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    filed = _prefixes(docs.where("doc_id IS NOT NULL"), width, percent, add_up(described, 1 << COUNTER_BITS))
+    filed = _prefixes(docs.where("doc_id IS NOT NULL"), width, percent, add_up(described, 1 << COUNTER_BITS, _rarity))
     shared = filed.withColumn("together", F.count("*").over(Window.partitionBy("gram"))).where("together > 1")
     shared = stored(shared.drop("together"), "shared-ngrams")
     degree = shared.groupBy("key").agg(F.count("*").alias("degree")).join(facts.select("key", "n", "digest").dropDuplicates(["key"]), "key")
