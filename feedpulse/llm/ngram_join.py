@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.counters import add_up, blocks
 from feedpulse.llm.frames import read_documents, small_side, stored, text_slices
 from feedpulse.llm.wordhash import hash_words, scramble, window_hashes
+from feedpulse.llm.wordpieces import encoder
 from feedpulse.session import ship_package
 
 COUNTER_BITS = 24
@@ -53,11 +54,12 @@ def _facts(docs: DataFrame, width: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("key", pa.int64()), ("digest", pa.binary()), ("block", pa.int32()), ("counts", pa.binary())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << COUNTER_BITS, np.uint32)
+        encoder.cache_clear()  # what this worker remembers of an earlier job's words
+        table = np.zeros(1 << COUNTER_BITS, np.uint16)  # distinct per document, so hardly ever above the documents of a task
         for batch in text_slices(batches):
             sets = ngram_sets(batch.column(1).to_pylist(), width)
             places = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
-            np.add.at(table, places.astype(np.int64), np.uint32(1))
+            np.add.at(table, places.astype(np.int64), np.uint16(1))
             keys = [int(scramble(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
             n = len(sets)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets]), pa.array(keys, pa.int64()), pa.array([_digest(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
