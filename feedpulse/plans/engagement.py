@@ -69,7 +69,7 @@ WITH a AS (
   SELECT user_id, time, {_DAY} AS d, 1 AS f, 0 AS m FROM feed_actions
   UNION ALL SELECT user_id, time, {_DAY}, 0, 1 FROM message_actions),
 g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM a WINDOW w AS (PARTITION BY user_id, d ORDER BY time)),
-s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id, d ORDER BY time ROWS UNBOUNDED PRECEDING) AS n FROM g)
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id, d ORDER BY time) AS n FROM g)
 SELECT user_id, min(time) AS session_start, max(time) AS session_end,
        CAST(epoch(max(time)) - epoch(min(time)) AS DOUBLE) AS seconds,
        CAST(sum(f) AS BIGINT) AS feed_events, CAST(sum(m) AS BIGINT) AS messages
