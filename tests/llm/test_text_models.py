@@ -139,15 +139,6 @@ def test_base_scores_match_plain_counts_and_the_model_beats_them(spark, sf001):
     assert len(gains) > 10 and np.mean(gains) > 0.1
 
 
-def test_spelling_is_a_distribution():
-    table = np.zeros(2 * context_mixing.TABLE_SLOTS, np.int64)
-    table[: 1 << 12] = np.arange(1 << 12) % 7
-    speller = context_mixing.fit_speller(table, [b"the", b"then", b"cat"] * 20)
-    every = np.arange(256, dtype=np.uint8)
-    first = speller.prices(every[every != 32], np.ones(255, np.int64))
-    assert np.exp2(first).sum() <= 1 and np.isfinite(first).all()
-
-
 def test_scores_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (2, "", False), (3, "x" * 100_000, False), (None, "The the", None)], "doc_id long, text string, held_out boolean")
     got = {r.doc_id: r for r in context_mixing.score_documents(docs).collect()}
@@ -169,15 +160,68 @@ def test_shuffled_words_take_more_bits(spark):
     assert 0 < got[200].bits_per_byte < 0.8 * got[201].bits_per_byte
 
 
-def test_half_bytes_after_a_context_are_a_distribution():
-    counts = np.random.default_rng(4).integers(0, 9, 1 << 16)
-    model = text_model.TextModel(text_model.votes(counts), np.full((text_model.GATES, text_model.PREDICTORS + 1), 0.3, np.float32), np.full((256, text_model.CELLS), 0.5))
-    model.learn(["the cat", "then"])
-    texts = [chr(i) for i in range(128)]
-    ends = np.array([model.code_lengths([t])[0] for t in texts])
-    assert np.exp2(-ends).sum() < 1 and np.allclose(model.code_lengths(texts), ends)
-    long = "the cat and the hat " * 60_000
-    assert np.isfinite(model.code_lengths([long, None, ""])).all()
+def test_code_lengths_equal_brute_force():
+    """Every bit of every digit priced by itself, from dictionaries of what followed each context."""
+    train, texts = [b"the cat sat on the mat", b"the cat and 7 hats", "été".encode()] * 5, [b"the hat sat", b"", b"on 7 mats zz"]
+    table = np.zeros(text_model.COUNTERS, np.int32)
+    text_model.count(table, train)
+    rng = np.random.default_rng(8)
+    weights = rng.uniform(0.01, 0.05, (text_model.PREDICTORS + 1, text_model.GATES)).astype(np.float32)
+    refined = rng.uniform(0.1, 0.9, (64, text_model.CELLS)).astype(np.float32)
+
+    def digits(text):
+        """(contexts, state, digit) of a text and its end."""
+        whole = text + b"\xff"
+        for at, byte in enumerate(whole):
+            before = b"\xff" * 4 + whole[:at]
+            parts = whole[:at].split(b" ")
+            contexts = [before[-2:], before[-4:], parts[-1], (parts[-2] if len(parts) > 1 else b"", parts[-1])]
+            own = [int(d) for d in text_model._DIGITS[:, byte]]
+            yield contexts, 0, (), own[0]
+            if own[0] == 13:
+                yield contexts, 1, (13,), own[1]
+            if own[0] == 14:
+                yield contexts, 2, (14,), own[1]
+                yield contexts, 3, (14, own[1]), own[2]
+
+    seen = {}
+    for text in train:
+        for contexts, _, known, digit in digits(text):
+            for k, context in enumerate(contexts):
+                seen.setdefault((k, context, known), [0] * 16)[digit] += 1
+
+    def price(text):
+        bits = 0.0
+        for contexts, state, known, digit in digits(text):
+            for i in range(4):
+                gate = 8 * (i + 4 * (state > 0))
+                mixed = round(256 * float(weights[-1][gate]))
+                for k, context in enumerate(contexts):
+                    counts = seen.get((k, context, known), [0] * 16)
+                    same = [d for d in range(16) if d >> (4 - i) == digit >> (4 - i)]
+                    ones, zeros = (sum(counts[d] for d in same if (d >> (3 - i) & 1) == b) for b in (1, 0))
+                    vote = max(-127, min(127, round(16 * math.log((ones + 0.4) / (zeros + 0.4)))))
+                    mixed += round(16 * float(weights[k][gate + sum(sum(counts) >= n for n in text_model.LEVELS)]) * vote)
+                mixed = max(-192, min(192, mixed)) / 16
+                cell = int(max(0, min(text_model.CELLS - 1, mixed + text_model.CELLS / 2)))
+                one = (1 / (1 + math.exp(-max(-12, min(12, mixed)))) + float(refined[16 * state + ((digit | 16) >> (4 - i))][cell])) / 2
+                bits -= math.log2(one if digit >> (3 - i) & 1 else 1 - one)
+        return bits
+
+    model = text_model.TextModel(text_model.votes(table), weights, refined)
+    assert np.allclose(model.code_lengths(texts), [price(t) for t in texts], rtol=1e-4)
+
+
+def test_every_byte_has_its_own_digits():
+    assert len({tuple(d) for d in text_model._DIGITS.T}) == 256
+
+
+def test_long_texts_are_priced_whole():
+    model = text_model.TextModel(np.zeros(text_model.COUNTERS, np.int8), text_model.first_weights(), np.full((64, text_model.CELLS), 0.5, np.float32))
+    long = b"the cat and the hat " * 60_000
+    once, twice = model.code_lengths([long, long * 2])
+    end = model.code_lengths([b""])[0]
+    assert abs((twice - end) / (once - end) - 2) < 1e-3
 
 
 @pytest.mark.parametrize("n", [0, 1, 300, 20_000])
