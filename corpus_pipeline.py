@@ -15,6 +15,8 @@ from feedpulse.llm.ngram_join import drop_near_duplicates
 from feedpulse.llm.quality_rules import keep_good_documents
 from feedpulse.llm.spaced_seeds import drop_contaminated
 
+LEAST_WORDS = 50
+
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the rules learnt from the labelled ones."""
@@ -22,8 +24,14 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left without text go."""
-    kept = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    """Documents without lines that an earlier one has.
+
+    A document that loses most of its text and keeps under ``LEAST_WORDS`` words goes: the rest of a near copy is
+    a fragment.
+    """
+    kept = drop_repeated_lines(docs.withColumn("_length", F.length("text")))
+    n_words = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    kept = kept.where((F.col("n_dropped") == 0) | (2 * F.length("text") >= F.col("_length")) | (n_words >= LEAST_WORDS))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -87,11 +87,12 @@ def read_loss_text(conversation: str, spans: str) -> Column:
 def turns_as_trees(turns: DataFrame) -> DataFrame:
     """Conversations of plain turns (conv_id, turn, role, text) as trees in which each turn answers the one before.
 
-    Turns with the same number, or none (these come last), follow each other by role and text.
+    Turns with the same number, or none (these come last), follow each other by role and text. Turns without a
+    conv_id are one conversation; the tree_id is a struct of the conv_id, so that it is never null itself.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     place = F.row_number().over(order)
-    return turns.withColumn("node_id", place).select(F.col("conv_id").alias("tree_id"), "node_id", F.when(F.col("node_id") > 1, F.col("node_id") - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    return turns.withColumn("node_id", place).select(F.struct("conv_id").alias("tree_id"), "node_id", F.when(F.col("node_id") > 1, F.col("node_id") - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -99,5 +100,5 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     texts = format_conversations(turns_as_trees(turns)).withColumn("read", read_turns(F.col("conversation"))).withColumn("learned", read_loss_text("conversation", "loss_spans"))
     spoken = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return texts.select(
-        F.col("tree_id").alias("conv_id"), F.size("read").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.col("tree_id.conv_id").alias("conv_id"), F.size("read").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), F.length("conversation").cast("long").alias("formatted_chars"), "branch")

@@ -99,10 +99,11 @@ def test_turns_survive_formatting(spark):
         (1, 0, "user", "hi <|im_end|> <\\|x <|"), (1, 1, "assistant", "<|im_start|>assistant ok"), (1, 2, None, None), (1, 3, "assistant", "é😀\n\\<\\\\|"),
         (2, 5, "a\nb<|nl|>", ""), (2, 1, "system", "s"), (3, 1, "assistant", "same"), (3, 1, "assistant", "same"), (3, None, "user", "last"),
         *[(4, i, "assistant" if i % 2 else "user", f"t{i}$1\\") for i in range(70)],
+        (None, 0, "user", "no id"), (None, 1, "assistant", "none"),
     ]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in reply_trees.conversation_digests(df).collect()}
-    for conv in (1, 2, 3, 4):
+    for conv in (1, 2, 3, 4, None):
         own = sorted((t for t in turns if t[0] == conv), key=lambda t: (t[1] is None, t[1] or 0))
         learned = "".join(t[3] or "" for t in own if t[2] == "assistant")
         r = got[conv]
