@@ -146,6 +146,11 @@ def votes(counts: np.ndarray) -> np.ndarray:
     return out.ravel()
 
 
+def _rows(table: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The 16 entries of each group, a row for each."""
+    return table.reshape(-1, 16).take(groups >> 4, axis=0)
+
+
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
@@ -164,11 +169,10 @@ def first_weights() -> np.ndarray:
 class Learner:
     """Weights that follow the texts read, and how often a bit was 1 at each mix.
 
-    All texts are read whole; every fourth byte then teaches one of its bits, as one step of gradient descent
-    needs no more.
+    Every bit of every text teaches; the weights take one step of gradient descent for each ``run`` bytes.
     """
 
-    def __init__(self, rate: float = 0.03, run: int = 4_096) -> None:
+    def __init__(self, rate: float = 0.03, run: int = 16_384) -> None:
         self.rate, self.run = rate, run
         self.weights, self.steps, self.seen = first_weights(), np.full((PREDICTORS + 1, GATES), 1e-3), np.zeros((PREDICTORS + 1, GATES))
         self.hits = np.zeros(16 * _STATES * CELLS * 2)
@@ -176,28 +180,36 @@ class Learner:
     def read(self, table: np.ndarray, texts: list[bytes]) -> None:
         """Learn from texts that ``table`` (votes) doesn't hold."""
         for data, places, _ in _runs(texts):
-            places = places[::4]
-            digits = _DIGITS[:, data[places]]
-            length = np.maximum(digits[0] - 11, 1)
-            i = (places * 5 + (places >> 4)) % (4 * length)
-            late, i = i >> 2, i & 3
-            state = np.where(late == 2, 3, late * (length - 1))
-            digit = np.choose(late, digits)
-            node, bit = (digit | 16) >> (4 - i), digit >> (3 - i) & 1
-            groups = [_group(k, c[places], np.where(state == 3, digits[1] + 3, state)) for k, c in enumerate(_contexts(data))]
-            i += 4 * (late > 0)
-            gates = [8 * i + table[g] for g in groups] + [8 * i]
-            heard = [table[g + node].astype(np.float32) for g in groups] + [np.full(len(bit), 16, np.float32)]
-            for a in range(0, len(bit), self.run):
-                part = slice(a, a + self.run)
-                now, vote = [g[part] for g in gates], [v[part] for v in heard]
-                mixed = sum(w[g] * v for w, g, v in zip(self.weights, now, vote))
-                error = bit[part] - _squash(mixed)
-                step = np.stack([np.bincount(g, error * v, GATES) for g, v in zip(now, vote)]) / 16
-                self.steps += step**2
-                self.weights += (self.rate / 16 * step / np.sqrt(self.steps)).astype(np.float32)
-                self.hits += np.bincount(((16 * state + node)[part] * CELLS + _cell(mixed)) * 2 + bit[part], minlength=len(self.hits))
-            self.seen += np.stack([np.bincount(g, minlength=GATES) for g in gates])
+            contexts = _contexts(data)
+            for a in range(0, len(places), self.run):
+                part = places[a : a + self.run]
+                found = list(_digits(data[part], [c[part] for c in contexts]))
+                state = np.repeat([state for state, *_ in found], [len(digit) for _, _, digit, _ in found])
+                self._learn(state, np.concatenate([digit for _, _, digit, _ in found]), [_rows(table, np.concatenate(own)) for own in zip(*(groups for *_, groups in found))])
+
+    def _learn(self, state: np.ndarray, digit: np.ndarray, rows: list[np.ndarray]) -> None:
+        """One step for all bits of some digits, the first ones of their bytes leading, whose groups have these levels and votes."""
+        late, firsts = 32 * (state > 0), np.count_nonzero(state == 0)
+        gates = [late + r[:, 0] for r in rows]
+        used = np.stack([np.bincount(g, minlength=GATES) for g in [*gates, late]])
+        read, start, cells = digit | 16, np.arange(0, 16 * len(digit), 16), 2 * CELLS * 16 * state
+        step = np.zeros((PREDICTORS + 1, GATES))
+        for i in range(4):
+            node, here = read >> 4 - i, slice(8 * i, GATES)  # a gate's number grows by 8 with every bit
+            bit, place = read >> 3 - i & 1, start + node
+            heard = [r.take(place).astype(np.float32) for r in rows]
+            mixed = np.repeat(16 * self.weights[-1, [8 * i, 8 * i + 32]], [firsts, len(digit) - firsts])
+            for weights, gate, vote in zip(self.weights, gates, heard):
+                mixed += weights[here].take(gate) * vote
+            error = bit.astype(np.float32) - _squash(mixed)
+            for k, (gate, vote) in enumerate(zip(gates, heard)):
+                step[k, here] += np.bincount(gate, error * vote, GATES - 8 * i)
+            step[-1, [8 * i, 8 * i + 32]] += 16 * error[:firsts].sum(), 16 * error[firsts:].sum()
+            self.seen[:, here] += used[:, : GATES - 8 * i]
+            self.hits += np.bincount(cells + 2 * (CELLS * node + _cell(mixed)) + bit, minlength=len(self.hits))
+        step /= 16
+        self.steps += step**2
+        self.weights += (self.rate / 16 * step / np.sqrt(self.steps)).astype(np.float32)
 
 
 class TextModel:
@@ -233,12 +245,12 @@ class TextModel:
     def _prices(self, data: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
         total = np.zeros(len(data), np.float32)
         for state, at, digit, groups in _digits(data, contexts):
-            read = digit | 16
+            read, start = digit | 16, np.arange(0, 16 * len(digit), 16)
+            sums = _rows(self.table, groups[0]).astype(np.int16)
+            for group in groups[1:]:
+                sums += _rows(self.table, group)
             for i in range(4):
-                node = read >> 4 - i
-                mixed = np.full(len(digit), self.constants[i + 4 * (state > 0)])
-                for group in groups:
-                    mixed += self.table.take(group + node)
+                mixed = sums.take(start + (read >> 4 - i)) + self.constants[i + 4 * (state > 0)]
                 np.clip(mixed, -_STEPS, _STEPS, out=mixed)
                 total[at] += self.costs.take(((read >> 3 - i) + 32 * state) * (2 * _STEPS + 1) + (mixed + _STEPS))
         return total

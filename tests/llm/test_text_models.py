@@ -212,6 +212,15 @@ def test_code_lengths_equal_brute_force():
     assert np.allclose(model.code_lengths(texts), [price(t) for t in texts], rtol=1e-4)
 
 
+def test_weights_are_learnt_from_every_bit():
+    texts = [b"the cat sat on 7 mats", b"", "été".encode() * 300]
+    learner = text_model.Learner()
+    learner.read(np.zeros(text_model.COUNTERS, np.int8), texts)
+    digits = sum(max(1, int(text_model._DIGITS[0, byte]) - 11) for text in texts for byte in text + b"\xff")
+    assert learner.hits.sum() == 4 * digits
+    assert (learner.seen.sum(axis=1) == 4 * digits).all()
+
+
 def test_every_byte_has_its_own_digits():
     assert len({tuple(d) for d in text_model._DIGITS.T}) == 256
 
