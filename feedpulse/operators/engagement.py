@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, date_lit, in_days, ratio
-from feedpulse.session import materialize
+from feedpulse.session import materialize, tasks_for
 
 
 def app_audience_daily(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
@@ -93,11 +93,12 @@ def app_sessions(feed: DataFrame, messages: DataFrame, gap_seconds: int = SESSIO
     Activity is any feed row and any message sent. A session ends after more than ``gap_seconds``
     without activity, and at midnight. So a user's days are independent of each other, and even an
     account that makes a third of all events is spread over as many groups as it has days. One
-    shuffle serves all steps: moments with several events are merged, then gaps are found.
+    shuffle serves all steps: moments with several events are merged, then gaps are found. It has more
+    tasks the more events there are.
     """
     f = feed.select("user_id", "time", F.lit(1).alias("f"), F.lit(0).alias("m"))
     m = messages.select("user_id", "time", F.lit(0).alias("f"), F.lit(1).alias("m"))
-    dealt = f.unionByName(m).withColumn("day", F.to_date("time")).repartition("user_id", "day")
+    dealt = f.unionByName(m).withColumn("day", F.to_date("time")).repartition(tasks_for(feed, messages), "user_id", "day")
     moments = dealt.groupBy("user_id", "day", "time").agg(F.sum("f").alias("f"), F.sum("m").alias("m"))
     in_order = Window.partitionBy("user_id", "day").orderBy("time")
     idle = F.unix_micros("time") - F.unix_micros(F.lag("time").over(in_order))

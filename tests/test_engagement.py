@@ -1,4 +1,7 @@
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from feedpulse.operators import engagement as ops
 from feedpulse.plans import engagement as plans
@@ -88,6 +91,12 @@ def test_product_metrics_against_brute_force(spark):
     assert any(v[2] for v in want.values()) and any(v[3] for v in want.values())
 
 
+def test_sessions_are_found_in_more_tasks_the_more_events_there_are(spark, capsys):
+    events = spark.range(100_000_000).select(F.col("id").alias("user_id"), F.timestamp_seconds("id").alias("time"))
+    ops.app_sessions(events, events).explain()
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, day#\d+, 200\)", capsys.readouterr().out)
+
+
 def test_session_oracles(spark, sf001):
     assert assert_same(plans.app_sessions(spark, sf001), sf001, plans.APP_SESSIONS_SQL) > 0
     assert assert_same(plans.product_metrics_job(spark, sf001), sf001, plans.PRODUCT_METRICS_SQL) > 0
