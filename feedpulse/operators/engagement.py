@@ -110,15 +110,16 @@ def app_sessions(feed: DataFrame, messages: DataFrame, gap_seconds: int = SESSIO
     ).drop("day", "session")
 
 
-def product_metrics(sessions: DataFrame) -> DataFrame:
+def product_metrics(sessions: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per day of :func:`app_sessions`: active and new users, the share of the new ones who are active
     exactly 1 and 7 days later, sessions and their mean length.
 
     A return is counted on the day it happens, as a user's activity 1 or 7 days after their first day.
-    It then joins the newcomers of the earlier day, one row per day.
+    It then joins the newcomers of the earlier day, one row per day. Users are dealt to ``tasks`` tasks
+    once (by default as many as the session shuffles to), for their days and their first day.
     """
-    day = F.to_date("session_start").alias("event_date")
-    user_days = sessions.groupBy("user_id", day).agg(F.count("*").alias("sessions"), F.sum("seconds").alias("seconds"))
+    dealt = sessions.select("user_id", F.to_date("session_start").alias("event_date"), "seconds").repartition(*([tasks] if tasks else []), "user_id")
+    user_days = dealt.groupBy("user_id", "event_date").agg(F.count("*").alias("sessions"), F.sum("seconds").alias("seconds"))
     age = F.date_diff("event_date", F.min("event_date").over(Window.partitionBy("user_id")))
     days = user_days.withColumn("age", age).groupBy("event_date").agg(
         F.count("*").alias("active_users"), F.count_if(F.col("age") == 0).alias("new_users"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import engagement as ops
+from feedpulse.session import tasks_for
 from feedpulse.sources import read_feed, read_messages
 
 START = "2025-01-06"
@@ -28,7 +29,8 @@ def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dashboard's daily row: audience, newcomers and their return, sessions and their length."""
-    return ops.product_metrics(app_sessions(spark, data_dir))
+    tasks = tasks_for(read_feed(spark, data_dir), read_messages(spark, data_dir))
+    return ops.product_metrics(app_sessions(spark, data_dir), tasks)
 
 
 _DAY = "CAST(time AT TIME ZONE 'UTC' AS DATE)"

@@ -97,6 +97,15 @@ def test_sessions_are_found_in_more_tasks_the_more_events_there_are(spark, capsy
     assert re.search(r"hashpartitioning\(user_id#\d+L?, day#\d+, 200\)", capsys.readouterr().out)
 
 
+def test_users_are_dealt_once_to_the_given_tasks(spark, monkeypatch, capsys):
+    *_, f, m = _activity(spark)
+    stored = []
+    monkeypatch.setattr(ops, "materialize", lambda df: stored.append(df) or df)
+    ops.product_metrics(ops.app_sessions(f, m), 77)
+    stored[0].explain()
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+L?, 77\)", capsys.readouterr().out)) == 1
+
+
 def test_session_oracles(spark, sf001):
     assert assert_same(plans.app_sessions(spark, sf001), sf001, plans.APP_SESSIONS_SQL) > 0
     assert assert_same(plans.product_metrics_job(spark, sf001), sf001, plans.PRODUCT_METRICS_SQL) > 0
