@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import BUCKET_SECONDS, bucket_start, is_like, is_view, ratio, ts_lit
 from feedpulse.operators.alerts import METRICS, alert_messages, score
-from feedpulse.session import job_dir, materialize
+from feedpulse.session import job_dir, materialize, tasks_for
 from feedpulse.sources import FEED_SCHEMA, MESSAGES_SCHEMA, append_new_rows, read_table_stream, replace_partitions, table_exists
 
 STREAM_COLUMNS = ["ts", "active_users_feed", "views", "likes", "ctr", "active_users_messages", "sent_messages"]
@@ -97,8 +97,10 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A task gets a stretch of time, so that it writes into few folders however many tasks there are.
+        dealt = batch.withColumn("ts", bucket_start("time")).repartitionByRange(tasks_for(batch), "ts", "user_id")
         partial = (
-            batch.groupBy("source", bucket_start("time").alias("ts"), "user_id")
+            dealt.groupBy("source", "ts", "user_id")
             .agg(F.count("*").alias("rows"), F.sum("view").alias("views"), F.sum("like").alias("likes"))
             .withColumn("date", F.to_date("ts"))
             .withColumn("batch_id", F.lit(int(batch_id)))
@@ -135,7 +137,7 @@ class BucketSink:
     def _replace(self, spark: SparkSession, partials: DataFrame, due: DataFrame, first, last, days: list) -> None:
         """Compute the ``due`` buckets and put them in the place of their published versions."""
         read = partials.where(F.col("date").isin(days) & F.col("ts").between(ts_lit(first), ts_lit(last)))
-        fresh = metrics_from_partials(read.join(F.broadcast(due), "ts", "left_semi"))
+        fresh = metrics_from_partials(read.join(F.broadcast(due), "ts", "left_semi").repartition(tasks_for(read), "ts", "user_id"))
         if table_exists(spark, self.published):
             kept = spark.read.parquet(self.published).where(F.col("date").isin(days)).join(F.broadcast(due), "ts", "left_anti")
             # Materialised first: the days read here are about to be replaced.

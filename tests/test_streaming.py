@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators.alerts import feed_buckets, message_buckets
 from feedpulse.functions.columns import ratio
+from feedpulse.session import tasks_for
 from feedpulse.streaming import buckets as stream
 
 
@@ -129,3 +130,13 @@ def test_tables_stay_where_the_checkpoint_folder_was_named(spark, sf0001):
     if not spark.conf.get("spark.checkpoint.dir", None):
         assert spark.sparkContext.getCheckpointDir().startswith(output_dir(spark) + "/")
         assert job_dir(spark, sf0001, "x").startswith(output_dir(spark))
+
+
+def test_a_batch_is_dealt_to_more_tasks_the_more_events_it_has(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "tasks_for", lambda *tables: tasks_for(*tables, rows=200))
+    sink = stream.run_stream(spark, sf0001, root=f"{scratch}/stream")
+    partials = spark.read.parquet(sink.partials)
+    files = [os.path.basename(f) for f in partials.inputFiles()]
+    tasks = {f.split("-")[1] for f in files}
+    assert len(tasks) > 2 * spark.sparkContext.defaultParallelism
+    assert len(files) < len(tasks) + partials.select("date").distinct().count()  # a task has a stretch of time
