@@ -7,6 +7,7 @@ any cluster layout, retry or partition count. Each kind of draw uses its own sal
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -65,6 +66,32 @@ def binomial_from_uniform_np(n: np.ndarray, p: np.ndarray, u: np.ndarray) -> np.
     return np.where(flip, n - out, out)
 
 
+@functools.lru_cache(maxsize=20_000)
+def _binomial_shares(n: int, p: float) -> tuple[int, np.ndarray]:
+    """``k`` and the chances of ``k, k + 1, ...`` successes, without those too small to change a sum of 1."""
+    if p in (0.0, 1.0):
+        return int(n * p), np.ones(1)
+    k = np.arange(n)
+    logs = n * math.log1p(-p) + np.r_[0.0, np.cumsum(np.log((n - k) / (k + 1)) + math.log(p) - math.log1p(-p))]
+    kept = np.flatnonzero(logs > -45)
+    shares = np.exp(logs[kept])
+    return int(kept[0]), shares / shares.sum()
+
+
+def binomial_counts(rng: np.random.Generator, n: np.ndarray, p: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How many draws gave 0, 1, 2, ... if each Binomial(n, p) is drawn ``times`` times.
+
+    Few draws are made one by one. For many of one kind, the number of draws with each result is
+    drawn instead, so the time depends on the kinds and not on the number of draws.
+    """
+    many = times > 100
+    out = np.bincount(rng.binomial(np.repeat(n[~many], times[~many]), np.repeat(p[~many], times[~many])), minlength=int(n.max(initial=0)) + 1)
+    for own_n, own_p, own_times in zip(n[many].tolist(), p[many].tolist(), times[many].tolist()):
+        first, shares = _binomial_shares(own_n, own_p)
+        out[first : first + len(shares)] += rng.multinomial(own_times, shares)
+    return out
+
+
 @pandas_udf(T.LongType())
 def binomial_draw(n: pd.Series, p: pd.Series, u: pd.Series) -> pd.Series:
     """Arrow-batched Binomial(n, p) draw at the hash uniform ``u``."""

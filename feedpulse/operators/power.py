@@ -5,22 +5,33 @@ user-day. Each replicate draws two arms of ``n`` simulated users from them,
 plants the expected uplift in arm B, draws likes, and runs a Welch test; power is
 the percentage of replicates that detect the effect.
 
-Scale: replicates x 2n simulated rows are generated by ``spark.range`` across all
-tasks, every draw is a hash of (seed, salt, replicate, arm, unit) -- the same on
-any layout -- and the Welch moments are aggregated per replicate in the stage
-that generates the rows, so simulated rows are never cached or shuffled.
-Distribution lookups are equi-joins against a small inverse-CDF table.
+Arms come in two forms. Listed ones have a row for every simulated user: replicates x
+2n rows, generated by ``spark.range`` across all tasks, whose draws are hashes of
+(seed, salt, replicate, arm, unit). Distribution lookups are equi-joins against a small
+inverse-CDF table.
+
+Counted ones have a row for every arm, which tells how many users share the same views
+and CTR. How many users a step changes is drawn for all alike at once, which has the
+same distribution as drawing each user. So the time of many replicates depends on how
+many different values were observed and not on the number of users. Every arm has its
+own random generator, seeded by (seed, salt, replicate, arm).
+
+Both give the same draws on any layout.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import in_days, is_like, is_view
-from feedpulse.functions.random import binomial_draw, hash_uniform
+from feedpulse.functions.random import binomial_counts, binomial_draw, hash_uniform
 from feedpulse.functions.stats import erfc
 from feedpulse.operators.hypothesis import welch_test
 from feedpulse.session import ship_package
@@ -28,6 +39,8 @@ from feedpulse.session import ship_package
 CELLS = 1 << 16
 BROADCAST_ROWS = 2_000_000
 KEYS = ["replicate", "arm", "unit"]
+#: Kinds of users, or users, that a task simulates.
+TASK_UNITS = 2_000_000
 
 
 def _with_share(dist: DataFrame, count_col: str) -> DataFrame:
@@ -99,7 +112,7 @@ def draw_from(df: DataFrame, table: DataFrame, u: str, out: str, cells: int = CE
 def simulated_units(spark: SparkSession, n: int, replicates: int) -> DataFrame:
     """``replicates x 2 x n`` rows keyed by (replicate, arm, unit), spread over tasks."""
     total = replicates * 2 * n
-    parts = max(spark.sparkContext.defaultParallelism, total // 2_000_000 + 1)
+    parts = max(spark.sparkContext.defaultParallelism, total // TASK_UNITS + 1)
     ids = spark.range(0, total, 1, parts)
     return ids.select(
         (F.floor(F.col("id") / (2 * n)) + 1).cast("int").alias("replicate"),
@@ -108,10 +121,51 @@ def simulated_units(spark: SparkSession, n: int, replicates: int) -> DataFrame:
     )
 
 
-def resample_arms(spark: SparkSession, views_dist: DataFrame, ctr_dist: DataFrame, replicates: int = 100, seed: int = 1) -> DataFrame:
+def _draw_by_arm(arms: DataFrame, seed: int, salt: str, columns: str, draw: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """Counted arms whose ``columns`` (a DDL of arrays) are ``draw(generator, arm, *arrays)``."""
+    ship_package(arms.sparkSession)
+    names = [column.split()[0] for column in columns.split(", ")]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            replicates, labels, *arrays = batch.columns
+            drawn = []
+            for i, (replicate, arm) in enumerate(zip(replicates.to_pylist(), labels.to_pylist())):
+                rng = np.random.default_rng([seed % 2**64, zlib.crc32(salt.encode()), replicate, ord(arm)])
+                drawn.append(draw(rng, arm, *(a[i].values.to_numpy() for a in arrays)))
+            if drawn:
+                ends = np.cumsum([0, *(len(own[0]) for own in drawn)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([replicates, labels, *(pa.ListArray.from_arrays(ends, np.concatenate(own)) for own in zip(*drawn))], ["replicate", "arm", *names])
+
+    return arms.mapInArrow(rows, f"replicate int, arm string, {columns}")
+
+
+def _resample_counted(spark: SparkSession, views_dist: DataFrame, ctr_dist: DataFrame, n: int, replicates: int, seed: int) -> DataFrame:
+    views, views_p = np.array(views_dist.select("views", "p").orderBy("views").collect()).T  # one row for each distinct value
+    ctr, ctr_p = np.array(ctr_dist.select("ctr", "p").orderBy(F.desc("p"), "ctr").collect()).T
+
+    def draw(rng: np.random.Generator, arm: str) -> tuple[np.ndarray, ...]:
+        users = rng.multinomial(rng.multinomial(n, views_p), ctr_p)
+        own_views, own_ctr = np.nonzero(users)
+        return views[own_views].astype(np.int64), ctr[own_ctr], users[own_views, own_ctr]
+
+    parts = max(spark.sparkContext.defaultParallelism, 2 * replicates * min(n, len(views) * len(ctr)) // TASK_UNITS + 1)
+    arms = spark.range(0, 2 * replicates, 1, parts).select(F.expr("id div 2 + 1").cast("int").alias("replicate"), F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("arm"))
+    return _draw_by_arm(arms, seed, "arms", "views array<long>, ctr array<double>, users array<long>", draw)
+
+
+def resample_arms(spark: SparkSession, views_dist: DataFrame, ctr_dist: DataFrame, replicates: int = 100, seed: int = 1, counted: bool = False) -> DataFrame:
     """Two arms of ``n`` units per replicate with views and CTR drawn independently
-    (with replacement, probability ``p``) from the observed distributions."""
+    (with replacement, probability ``p``) from the observed distributions.
+
+    ``counted`` arms have one row each, with arrays of views, CTR and the number of users who share
+    them. The other steps take either form.
+    """
     n = arm_size(views_dist).first()["arm_size"] or 0
+    if counted:
+        if n == 0 or replicates <= 0 or ctr_dist.isEmpty():
+            return spark.createDataFrame([], "replicate int, arm string, views array<long>, ctr array<double>, users array<long>")
+        return _resample_counted(spark, views_dist, ctr_dist, n, replicates, seed)
     if n == 0 or replicates <= 0:
         return spark.createDataFrame([], "replicate int, arm string, unit bigint, views bigint, ctr double")
     units = simulated_units(spark, n, replicates)
@@ -127,6 +181,15 @@ def resample_arms(spark: SparkSession, views_dist: DataFrame, ctr_dist: DataFram
 
 def apply_uplift(arms: DataFrame, min_views: int = 50, reach: float = 0.9, p_second: float = 0.5, seed: int = 1) -> DataFrame:
     """In arm B, units with at least ``min_views`` gain 1 or 2 views with probability ``reach``."""
+    if "users" in arms.columns:
+        def gain_views(rng: np.random.Generator, arm: str, views: np.ndarray, ctr: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, ...]:
+            loyal = np.flatnonzero((views >= min_views) & (arm == "B"))
+            gained = rng.binomial(users[loyal], reach)
+            twice, left = rng.binomial(gained, p_second), users.copy()
+            left[loyal] -= gained
+            return np.r_[views, views[loyal] + 1, views[loyal] + 2], np.r_[ctr, ctr[loyal], ctr[loyal]], np.r_[left, gained - twice, twice]
+
+        return _draw_by_arm(arms, seed, "uplift", "views array<long>, ctr array<double>, users array<long>", gain_views)
     eligible = (F.col("arm") == "B") & (F.col("views_before") >= min_views)
     gain = F.when(hash_uniform(seed, "second", *KEYS) < F.lit(p_second), F.lit(2)).otherwise(F.lit(1))
     hit = hash_uniform(seed, "reach", *KEYS) < F.lit(reach)
@@ -139,7 +202,17 @@ def apply_uplift(arms: DataFrame, min_views: int = 50, reach: float = 0.9, p_sec
 
 
 def draw_likes(arms: DataFrame, seed: int = 1) -> DataFrame:
-    """``likes ~ Binomial(views, min(ctr, 1))`` per unit (Arrow-batched draw)."""
+    """``likes ~ Binomial(views, min(ctr, 1))`` per unit (Arrow-batched draw).
+
+    Counted arms give a row for each number of likes, with the ``users`` who have it.
+    """
+    if "users" in arms.columns:
+        def count_likes(rng: np.random.Generator, arm: str, views: np.ndarray, ctr: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, ...]:
+            having = binomial_counts(rng, views, np.minimum(ctr, 1.0), users)
+            return np.flatnonzero(having), having[having > 0]
+
+        drawn = _draw_by_arm(arms, seed, "likes", "likes array<long>, users array<long>", count_likes)
+        return drawn.select("replicate", "arm", F.inline(F.arrays_zip("likes", "users")))
     ship_package(arms.sparkSession)
     q = F.least(F.col("ctr"), F.lit(1.0))
     return arms.withColumn("likes", binomial_draw(F.col("views"), q, hash_uniform(seed, "likes", *KEYS)))
@@ -147,7 +220,7 @@ def draw_likes(arms: DataFrame, seed: int = 1) -> DataFrame:
 
 def estimate_power(likes: DataFrame, n: int, replicates: int, alpha: float = 0.05) -> DataFrame:
     """Percent of replicates whose Welch test on likes (A against B) has ``p < alpha``."""
-    tests = welch_test(likes, "likes", "arm", "A", "B", by=("replicate",))
+    tests = welch_test(likes, "likes", "arm", "A", "B", by=("replicate",), times="users" if "users" in likes.columns else None)
     return tests.agg(
         F.lit(replicates).cast("long").alias("replicates"),
         F.lit(n).cast("long").alias("arm_size"),

@@ -54,7 +54,7 @@ def power_job(spark: SparkSession, data_dir: str, start=START, end=END, replicat
     """Percent of simulated experiments whose Welch test on likes detects the uplift."""
     views, ctr = _distributions(spark, data_dir, start, end)
     n = ops.arm_size(views).first()["arm_size"] or 0
-    arms = ops.resample_arms(spark, views, ctr, replicates, seed)
+    arms = ops.resample_arms(spark, views, ctr, replicates, seed, counted=True)
     likes = ops.draw_likes(ops.apply_uplift(arms, min_views, reach, p_second, seed), seed)
     return ops.estimate_power(likes, n, replicates, alpha)
 

@@ -5,7 +5,7 @@ import statistics
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedpulse.functions.random import binomial_from_uniform_np
+from feedpulse.functions.random import binomial_counts, binomial_from_uniform_np
 from feedpulse.operators import power as ops
 from feedpulse.plans import power as plans
 from tests.oracle import assert_same
@@ -103,3 +103,25 @@ def test_power_curve_matches_enumerated_distributions(spark):
         assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(tuple(r)[2:], want)), (g, k)
     none = ops.power_curve(dist("views", "long", {0: 10}), dist("ctr", "double", ctr)).collect()
     assert len(none) == 20 and all(r.power is None for r in none)
+
+
+def test_power_of_a_billion_users_matches_exact_moments(spark):
+    users = 10**9
+    views = spark.createDataFrame([(v, int(p * users), p) for v, p in [(0, 0.3), (7, 0.4), (50, 0.2), (400, 0.1)]], "views long, users long, p double")
+    ctr = spark.createDataFrame([(0.0, 1, 0.25), (0.2, 2, 0.5), (1.5, 1, 0.25)], "ctr double, users long, p double")
+    arms = ops.resample_arms(spark, views, ctr, 2000, 5, counted=True)
+    likes = ops.draw_likes(ops.apply_uplift(arms, reach=0.07, seed=5), 5)
+    assert likes.groupBy("replicate", "arm").agg(F.sum("users").alias("n")).where(F.col("n") != users // 2).count() == 0
+    got = ops.estimate_power(likes, users // 2, 2000).first()
+    want = ops.power_curve(views, ctr, (1,), (1,), reach=0.07).first().power
+    assert 20 < want < 80 and abs(got.power - want) <= 4 * math.sqrt(want * (100 - want) / 2000)
+
+
+def test_counted_binomial_draws_match_their_chances():
+    n, p, times = np.array([0, 6, 6, 40]), np.array([0.5, 0.3, 1.0, 0.2]), np.array([500, 100_000, 700, 90])
+    got = binomial_counts(np.random.default_rng(4), n, p, times)
+    assert got.sum() == times.sum() and len(got) == 41
+    for k in range(41):
+        chances = [math.comb(a, k) * b**k * (1 - b) ** (a - k) if k <= a else 0 for a, b in zip(n.tolist(), p.tolist())]
+        mean, var = (sum(t * c * f for t, c, f in zip(times.tolist(), chances, own)) for own in ([1] * 4, [1 - c for c in chances]))
+        assert abs(got[k] - mean) <= 5 * math.sqrt(var) + 1
