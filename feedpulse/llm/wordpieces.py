@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,14 +14,14 @@ from tokenizers import Tokenizer
 # split text before the white space that follows a word and between a letter and a punctuation mark other
 # than an apostrophe, whatever comes later, so chunks encode one by one to the ids of the whole text. A
 # word followed by a rarer kind of white space than blank or newline stays in one chunk with the next.
-_PLAIN = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_PLAIN = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++"
 _CHUNK = re.compile(_PLAIN + r"(?![^ \n!-&(-/:-@\[-`{-~])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _IS_PLAIN = re.compile(_PLAIN).fullmatch
 _MAX_WORDS = 1_000_000
 _MAX_CACHED_LENGTH = 64
 #: How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on, in order.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -47,17 +47,20 @@ class WordEncoder:
         self._lowers = self._tokenizer.encode("A").ids == self._tokenizer.encode("a").ids
         self._drops_blanks = self._tokenizer.encode(" a").ids == self._tokenizer.encode("a").ids
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
 
     def _learn(self, chunks: list[str]) -> None:
         """Plain words are one piece of text each, so they go straight to the vocabulary's merges."""
-        tokenize, others = self._tokenizer.model.tokenize, []
+        tokenize, id_bytes, others = self._tokenizer.model.tokenize, self._id_bytes, []
         for chunk in chunks:
             if _IS_PLAIN(chunk):
                 word = chunk.lower() if self._lowers else chunk
-                word = word.lstrip() if self._drops_blanks else word
-                piece = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                ids = [token.id for token in tokenize(piece)]
-                self._words[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+                ids = self._words.get(word) if word != chunk else None
+                if ids is None:
+                    word = word.lstrip() if self._drops_blanks else word
+                    piece = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                    ids = b"".join([id_bytes[token.id] for token in tokenize(piece)])
+                self._words[chunk] = ids
             else:
                 others.append(chunk)
         encoding = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
@@ -77,9 +80,9 @@ class WordEncoder:
         """Ids of each text; null counts as empty."""
         whole = {i: self._encode_whole(text) for i, text in enumerate(texts) if text and any(mark in text for mark in self._special)}
         split = [_CHUNK.findall(text or "") if i not in whole else [] for i, text in enumerate(texts)]
-        chunks = set().union(*split)
-        new = list(chunks.difference(self._words))
+        new = list(set().union(*(filterfalse(self._words.__contains__, own) for own in split)))
         if len(self._words) + len(new) > _MAX_WORDS:
+            chunks = set().union(*split)
             self._words = {chunk: self._words[chunk] for chunk in chunks if chunk in self._words}
         self._learn(new)
         out = [whole.get(i) or b"".join(map(self._words.__getitem__, own)) for i, own in enumerate(split)]
