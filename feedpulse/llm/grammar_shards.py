@@ -35,7 +35,7 @@ _SLOT_BITS = 20
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +53,7 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray,
         if len(seq) < 2:
             break
         both = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
-        both[closes[seq[:-1]]] = np.iinfo(np.uint64).max
+        both[closes.take(seq[:-1])] = np.iinfo(np.uint64).max
         ordered = np.sort(both)
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts, found = np.diff(np.r_[edges, len(ordered)]), ordered[edges]
@@ -62,17 +62,21 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray,
         if not len(chosen):
             break
         values = np.r_[found[chosen], np.iinfo(np.uint64).max]
-        ranks = np.full(1 << _SLOT_BITS, len(chosen), np.int32)
+        ranks = np.full(1 << _SLOT_BITS, len(chosen), np.int16 if PAIRS_A_ROUND < 1 << 15 else np.int32)
         ranks[_slot(values[-2::-1])] = np.arange(len(chosen))[::-1]
-        rank = ranks[_slot(both)]
-        rank[values[rank] != both] = len(chosen)
-        before, after = np.r_[len(chosen) + 1, rank[:-1]], np.r_[rank[1:], len(chosen)]
-        hit = np.flatnonzero((rank < len(chosen)) & (rank < before) & (rank <= after))
+        rank = ranks.take(_slot(both))
+        np.copyto(rank, len(chosen), where=values.take(rank) != both)
+        wins = rank < len(chosen)
+        wins[1:] &= rank[1:] < rank[:-1]
+        wins[:-1] &= rank[:-1] <= rank[1:]
+        hit = np.flatnonzero(wins)
         used = np.flatnonzero(np.bincount(rank[hit], minlength=len(chosen)))
         new = np.searchsorted(used, np.arange(len(chosen)))[rank[hit]]
         left, right = (found[chosen][used] >> np.uint64(32)).astype(np.uint32), found[chosen][used].astype(np.uint32)
         seq[hit] = len(lengths) + new
-        seq = np.delete(seq, hit + 1)
+        kept = np.ones(len(seq), bool)
+        kept[hit + 1] = False
+        seq = seq[kept]
         pairs = np.r_[pairs, np.c_[left, right]]
         lengths, closes = np.r_[lengths, lengths[left] + lengths[right]], np.r_[closes, closes[right]]
     return seq, pairs, lengths[vocabulary:]

@@ -35,6 +35,23 @@ def test_words_encode_as_in_running_text(name):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(TEXTS)] == [ids(name, t) for t in TEXTS]
 
 
+def test_known_words_are_looked_up_together():
+    """Words met before need no look at the memory of single words, nor do marks behind them or accents."""
+    name = "word_bpe_49k.json"
+    encoder = WordEncoder(vocabulary_path(name))
+    texts = ["Plain words, then\tmore WORDS. (And) don't 12.5", "Ünïted wörds; für ß, “quoted”.", "", "words"]
+    first = encoder.encode(texts)
+    encoder._words = None
+    assert encoder._encode_hashed(texts) == first
+    assert [np.frombuffer(b, "<u4").tolist() for b in first] == [ids(name, t) for t in texts]
+
+
+def test_capitals_with_accents_of_their_own_encode_as_in_running_text():
+    name = "word_bpe_49k.json"
+    texts = ["J\u030cx H\u0331 T\u0308 e\u0301", "j\u030cx h\u0331 t\u0308"]
+    assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(vocabulary_path(name)).encode(texts)] == [ids(name, t) for t in texts]
+
+
 def test_compression_round_trip_and_ranges():
     rng = np.random.default_rng(1)
     words = [rng.integers(5, 60, 6) for _ in range(20)]
