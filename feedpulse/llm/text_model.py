@@ -40,10 +40,17 @@ ONE_DIGIT, TWO_DIGITS = b" etaoinsrhdlu", b"cmfpgwybvk.,-jqx"
 _STATES = 4
 #: Mixes are priced in steps of a sixteenth, up to this many either way.
 _STEPS = 192
+#: The largest sum of the predictors' votes, and where the costs for a sum of 0 stand, by state, place of the bit, and digit.
+_MOST = 127 * PREDICTORS
+_COSTS = np.array([[[((16 + d >> 3 - i) + 32 * s) * (2 * _MOST + 1) + _MOST for d in range(16)] for i in range(4)] for s in range(_STATES)])
 #: Training bytes that a task counts at least, if there are more tasks than cores.
 TASK_BYTES = 64_000_000
 #: Long texts are worked off in pieces, each read from ``_LEAD`` bytes before its start.
 _PIECE, _LEAD, _PAD = 500_000, 256, bytes([END] * 4)
+#: The 16 bytes of a group of votes as one item, which is faster to fetch.
+_ROW = np.complex128
+#: Bytes that are priced together, few enough for all that is known of them to stay in a core's cache.
+_PRICED = 16_384
 _BYTES = scramble(np.arange(1, 257, dtype=np.uint64))
 _PLACES = scramble(np.arange(1000, 2024, dtype=np.uint64)) | np.uint64(1)
 _SPREAD, _HALF, _PREVIOUS = (int(x) | 1 for x in scramble(np.arange(5000, 5003, dtype=np.uint64)))
@@ -148,7 +155,7 @@ def votes(counts: np.ndarray) -> np.ndarray:
 
 def _rows(table: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The 16 entries of each group, a row for each."""
-    return table.reshape(-1, 16).take(groups >> 4, axis=0)
+    return table.view(_ROW).take(groups >> 4).view(table.dtype).reshape(-1, 16)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -226,20 +233,23 @@ class TextModel:
                     groups = table[16 * a : 16 * min(a + (1 << 15), int(end))].reshape(-1, 16)
                     weight = 16 * weights[k][8 * (late + depth) + groups[:, :1]]
                     self.table[16 * a : 16 * a + groups.size] = np.clip(np.rint(weight * groups), -127, 127).ravel()
-        self.constants = np.rint(256 * weights[-1][::8]).astype(np.int16)
+        constants = np.rint(256 * weights[-1][::8]).astype(np.int64)
         mixed = np.arange(-_STEPS, _STEPS + 1, dtype=np.float32) / 16
         one = np.clip((_squash(mixed) + refined[:, _cell(mixed)]) / 2, 1e-5, 1 - 1e-5)
-        #: Bits that a 0 or 1 takes, by state, bits read with it, and mix.
-        self.costs = -np.log2(np.stack([1 - one, one], axis=1)).astype(np.float32).ravel()
+        bits = -np.log2(np.stack([1 - one, one], axis=1)).astype(np.float32).reshape(_STATES, 16, 2, -1)
+        sums = np.arange(-_MOST, _MOST + 1)
+        steps = np.clip(sums + constants.reshape(2, 4)[np.minimum(np.arange(_STATES), 1)][:, depth, None], -_STEPS, _STEPS) + _STEPS
+        #: Bits that a 0 or 1 takes, by state, bits read with it, and sum of votes.
+        self.costs = np.take_along_axis(bits, steps[:, :, None], axis=3).ravel()
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text takes, its end included."""
         out = np.zeros(len(texts))
         for data, places, numbers in _runs(texts):
             contexts = _contexts(data)
-            for a in range(0, len(places), 16_384):
-                part = places[a : a + 16_384]
-                out += np.bincount(numbers[a : a + 16_384], self._prices(data[part], [c[part] for c in contexts]), len(out))
+            for a in range(0, len(places), _PRICED):
+                part = places[a : a + _PRICED]
+                out += np.bincount(numbers[a : a + _PRICED], self._prices(data[part], [c[part] for c in contexts]), len(out))
         return out
 
     def _prices(self, data: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
@@ -250,9 +260,7 @@ class TextModel:
             for group in groups[1:]:
                 sums += _rows(self.table, group)
             for i in range(4):
-                mixed = sums.take(start + (read >> 4 - i)) + self.constants[i + 4 * (state > 0)]
-                np.clip(mixed, -_STEPS, _STEPS, out=mixed)
-                total[at] += self.costs.take(((read >> 3 - i) + 32 * state) * (2 * _STEPS + 1) + (mixed + _STEPS))
+                total[at] += self.costs.take(_COSTS[state, i].take(digit) + sums.take(start + (read >> 4 - i)))
         return total
 
 

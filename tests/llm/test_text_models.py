@@ -237,3 +237,22 @@ def test_long_texts_are_priced_whole():
 def test_packed_ngram_sets_read_back(n):
     grams = np.unique(np.random.default_rng(n).integers(0, 2**64, n, np.uint64))
     assert (ngram_join._unpack(ngram_join._pack(grams)) == grams >> np.uint64(24)).all()
+
+
+def test_bits_cost_what_constants_and_refinement_say():
+    """Without votes the price of a text is a plain sum over the bits of its digits, however large the constants."""
+    rng = np.random.default_rng(5)
+    weights = np.zeros((text_model.PREDICTORS + 1, text_model.GATES), np.float32)
+    weights[-1] = rng.normal(0, 0.5, text_model.GATES)
+    refined = rng.random((64, text_model.CELLS)).astype(np.float32)
+    model = text_model.TextModel(np.zeros(text_model.COUNTERS, np.int8), weights, refined)
+    want = 0.0
+    for byte in b"to be, 7 \xc3\xa9" + bytes([text_model.END]):
+        first, second, third = text_model._DIGITS[:, byte].tolist()
+        for state, digit in [(0, first)] + [(1, second)] * (first == 13) + [(2, second), (3, third)] * (first == 14):
+            for i in range(4):
+                node, bit = digit + 16 >> 4 - i, digit + 16 >> 3 - i & 1
+                mixed = np.clip(np.rint(256 * weights[-1, 8 * i + 32 * (state > 0)]), -192, 192) / 16
+                one = (1 / (1 + np.exp(-mixed)) + refined[16 * state + node, int(np.clip(mixed + 12, 0, 23))]) / 2
+                want -= np.log2(one if bit else 1 - one)
+    assert abs(model.code_lengths([b"to be, 7 \xc3\xa9"])[0] - want) < 1e-2
